@@ -1,0 +1,40 @@
+"""Size-checked joins of a large line table with a small per-file table.
+
+Per-file and per-folder tables (one row per current file, per folder, per
+channel) are orders of magnitude smaller than the line tables, but they still
+grow with the ingest.  They are broadcast only when their row count is known
+to be under a bound; beyond it the join falls back to a shuffle join, where
+adaptive execution splits skewed partitions of the large side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest per-file table broadcast to every executor.  A row of such a table
+# is an id, a channel and a folder name: about 100 bytes, so the bound keeps
+# a broadcast near 100 MB.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int | None = None,
+    rows: int | None = None,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when it has at most
+    ``max_rows`` rows.
+
+    ``rows`` is a known upper bound of ``small``'s row count; without it the
+    rows are counted (one extra job, meant for small metadata tables).
+    """
+    limit = DEFAULT_MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    if rows is None:
+        rows = small.count()
+    if rows <= limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
