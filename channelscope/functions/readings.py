@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space of a value.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of a value before it is read.
+SPACE_CHARS = " \t\n\r\f\u000b"
 # A count: optional sign, digits, optionally a point followed only by zeros.
 COUNT_PATTERN = r"^-?[0-9]+(\.0*)?$"
 # A decimal: optional sign, digits, optionally a point and more digits.
@@ -29,9 +29,11 @@ DATE_FORMATS = (ISO_FORMAT, MDY_FORMAT, MONTH_NAME_FORMAT)
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_MONTH_NAME_PATTERN = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r") ([0-9]{1,2}), ([0-9]{4})$"
+# Shapes a date text must have in full before it is parsed; the parser alone
+# would also take wider fields (``003/4/2025``) or other letter case.
+_ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_MONTH_NAME_PATTERN = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{1,2}, [0-9]{4}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +42,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(SPACE_CHARS))
 
 
 def count_reading(c: Column | str) -> Column:
@@ -50,10 +52,7 @@ def count_reading(c: Column | str) -> Column:
     ``'2.5'`` and ``'—'`` give NULL.  Values outside bigint give NULL.
     """
     text = strip_space(c)
-    return F.when(
-        text.rlike(COUNT_PATTERN),
-        F.regexp_extract(text, r"^(-?[0-9]+)", 1).try_cast("bigint"),
-    )
+    return F.when(text.rlike(COUNT_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def decimal_reading(c: Column | str) -> Column:
@@ -62,44 +61,22 @@ def decimal_reading(c: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return iso.try_cast("date")
-
-
-def iso_date(c: Column | str) -> Column:
+def iso_date(c: Column | str, stripped: bool = False) -> Column:
     """``yyyy-MM-dd`` in full, naming a real day; else NULL."""
-    text = strip_space(c)
-    return F.when(
-        text.rlike(_ISO_PATTERN),
-        _ymd(F.regexp_extract(text, _ISO_PATTERN, 1),
-             F.regexp_extract(text, _ISO_PATTERN, 2),
-             F.regexp_extract(text, _ISO_PATTERN, 3)),
-    )
+    text = _col(c) if stripped else strip_space(c)
+    return F.when(text.rlike(_ISO_PATTERN), text.try_cast("date"))
 
 
-def mdy_date(c: Column | str) -> Column:
+def mdy_date(c: Column | str, stripped: bool = False) -> Column:
     """``M/d/yyyy`` (month and day of one or two digits); else NULL."""
-    text = strip_space(c)
-    return F.when(
-        text.rlike(_MDY_PATTERN),
-        _ymd(F.regexp_extract(text, _MDY_PATTERN, 3),
-             F.regexp_extract(text, _MDY_PATTERN, 1),
-             F.regexp_extract(text, _MDY_PATTERN, 2)),
-    )
+    text = _col(c) if stripped else strip_space(c)
+    return F.when(text.rlike(_MDY_PATTERN), F.try_to_date(text, MDY_FORMAT))
 
 
-def month_name_date(c: Column | str) -> Column:
+def month_name_date(c: Column | str, stripped: bool = False) -> Column:
     """``MMM d, yyyy`` with an English month abbreviation; else NULL."""
-    text = strip_space(c)
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, F.regexp_extract(text, _MONTH_NAME_PATTERN, 1))
-    return F.when(
-        text.rlike(_MONTH_NAME_PATTERN),
-        _ymd(F.regexp_extract(text, _MONTH_NAME_PATTERN, 3),
-             month.cast("string"),
-             F.regexp_extract(text, _MONTH_NAME_PATTERN, 2)),
-    )
+    text = _col(c) if stripped else strip_space(c)
+    return F.when(text.rlike(_MONTH_NAME_PATTERN), F.try_to_date(text, MONTH_NAME_FORMAT))
 
 
 def date_in_format(c: Column | str, fmt: str) -> Column:
@@ -111,4 +88,4 @@ def date_in_format(c: Column | str, fmt: str) -> Column:
         return mdy_date(c)
     if fmt == MONTH_NAME_FORMAT:
         return month_name_date(c)
-    return F.try_to_date(strip_space(c), F.lit(fmt))
+    return F.try_to_date(strip_space(c), fmt)

@@ -136,10 +136,13 @@ def kpi_video_count(ex: Exports) -> DataFrame:
 
 
 def content_totals(ex: Exports) -> DataFrame:
+    """Per channel: distinct videos, views, likes and mean duration, in one
+    aggregate over the content data lines."""
     return (
         ex.data_lines("content")
         .groupBy("channel_id")
         .agg(
+            F.count_distinct("content").alias("total_videos"),
             F.sum(_views("content")).alias("total_views"),
             F.sum(count_reading("likes")).alias("total_likes"),
             F.avg(decimal_reading("duration")).alias("avg_view_duration_sec"),
@@ -157,7 +160,7 @@ def subs_gain_totals(ex: Exports) -> DataFrame:
 
 def kpi_totals(ex: Exports) -> DataFrame:
     """Content views and likes and subscriber gains per channel; 0 when absent."""
-    content = content_totals(ex).drop("avg_view_duration_sec")
+    content = content_totals(ex).drop("avg_view_duration_sec", "total_videos")
     out = _per_channel(ex, content, None).join(subs_gain_totals(ex), "channel_id", "left")
     return out.select(
         "channel_id",
@@ -202,7 +205,6 @@ def kpi_table(ex: Exports) -> DataFrame:
     """One KPI row per channel, even when some of its datasets are missing."""
     out = (
         ex.channels.select("channel_id")
-        .join(video_counts(ex), "channel_id", "left")
         .join(content_totals(ex), "channel_id", "left")
         .join(subs_gain_totals(ex), "channel_id", "left")
         .join(subscribed_share_stats(ex), "channel_id", "left")

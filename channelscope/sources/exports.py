@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from channelscope.functions.readings import (
     iso_date,
     mdy_date,
     month_name_date,
+    strip_space,
 )
 from channelscope.operators.joins import join_small
 from channelscope.sources.tables import REPORTS, ExportTables
@@ -117,9 +119,9 @@ def current_files(export_files: DataFrame) -> DataFrame:
 
 def _date_candidates(date_text: Column) -> dict[str, Column]:
     return {
-        "_iso": iso_date(date_text),
-        "_mdy": mdy_date(date_text),
-        "_mon": month_name_date(date_text),
+        "_iso": iso_date(date_text, stripped=True),
+        "_mdy": mdy_date(date_text, stripped=True),
+        "_mon": month_name_date(date_text, stripped=True),
     }
 
 
@@ -129,15 +131,20 @@ def file_date_formats(lines: DataFrame) -> DataFrame:
     ISO when any date text of the file reads as ISO, else ``M/d/yyyy`` when any
     reads so, else ``MMM d, yyyy`` when any does, else NULL.  The choice is per
     file, never per line.  ``parsed``/``rejected`` count the file's lines with
-    and without a date reading under that format.  Partial aggregation keeps
-    this cheap even when one file holds most lines.
+    and without a date reading under that format.
+
+    Lines are first reduced to distinct (file, date text) pairs with their
+    line counts -- a map-side-combining aggregate, since a file repeats each
+    day on many lines -- so the three parsers run once per pair, not per line.
     """
-    cand = lines.select("file_id", *[c.alias(n) for n, c in _date_candidates(F.col("date")).items()])
+    pairs = lines.groupBy("file_id", strip_space("date").alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    cand = pairs.select("file_id", "_n", *[c.alias(n) for n, c in _date_candidates(F.col("_t")).items()])
+    weight = F.col("_n")
     stats = cand.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("_iso").alias("n_iso"),
-        F.count("_mdy").alias("n_mdy"),
-        F.count("_mon").alias("n_mon"),
+        F.sum(weight).alias("lines"),
+        F.sum(F.when(F.col("_iso").isNotNull(), weight).otherwise(0)).alias("n_iso"),
+        F.sum(F.when(F.col("_mdy").isNotNull(), weight).otherwise(0)).alias("n_mdy"),
+        F.sum(F.when(F.col("_mon").isNotNull(), weight).otherwise(0)).alias("n_mon"),
     )
     fmt = (
         F.when(F.col("n_iso") > 0, F.lit(ISO_FORMAT))
@@ -157,6 +164,16 @@ def file_date_formats(lines: DataFrame) -> DataFrame:
     )
 
 
+def date_reading(date_text: Column, fmt: Column) -> Column:
+    """A line's date under its file's format; only that format's parser runs."""
+    text = strip_space(date_text)
+    return (
+        F.when(fmt == ISO_FORMAT, iso_date(text, stripped=True))
+        .when(fmt == MDY_FORMAT, mdy_date(text, stripped=True))
+        .when(fmt == MONTH_NAME_FORMAT, month_name_date(text, stripped=True))
+    )
+
+
 def read_dates(
     lines: DataFrame, file_rows: int | None = None, max_broadcast_rows: int | None = None
 ) -> DataFrame:
@@ -169,12 +186,7 @@ def read_dates(
     """
     formats = file_date_formats(lines).select("file_id", "format")
     with_fmt = join_small(lines, formats, "file_id", max_rows=max_broadcast_rows, rows=file_rows)
-    cands = _date_candidates(F.col("date"))
-    reading = (
-        F.when(F.col("format") == ISO_FORMAT, cands["_iso"])
-        .when(F.col("format") == MDY_FORMAT, cands["_mdy"])
-        .when(F.col("format") == MONTH_NAME_FORMAT, cands["_mon"])
-    )
+    reading = date_reading(F.col("date"), F.col("format"))
     return with_fmt.withColumn("date_text", F.col("date")).withColumn("date", reading).drop("format")
 
 
@@ -219,7 +231,13 @@ class Exports:
 
     @cached_property
     def current_file_count(self) -> int:
-        """Number of current files (a small job over the file metadata)."""
+        """Number of current files (a small job over the file metadata).
+
+        The current-file table is kept in memory (spilling to disk) once
+        counted, so the joins that follow do not recompute the folder and
+        file choice; lost blocks are rebuilt from lineage.
+        """
+        self.current_files.persist(StorageLevel.MEMORY_AND_DISK)
         return self.current_files.count()
 
     @cached_property

@@ -52,6 +52,42 @@ SCHEMAS = {
 }
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+    """Hash-partition ``df`` over the cluster when its scan has fewer
+    partitions than the default parallelism.
+
+    A small table stored as one row group scans as a single task; spreading
+    it lets the per-line parsing that follows use every core.  Large inputs
+    already scan as many splits and are left alone, so this never adds a
+    shuffle of big data.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)
+
+
+class _LazyTables(Mapping):
+    """Line tables by report, each read (and spread) on first use."""
+
+    def __init__(self, load):
+        self._load = load
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, report: str) -> DataFrame:
+        if report not in self._frames:
+            if report not in LINE_TABLES:
+                raise KeyError(report)
+            self._frames[report] = self._load(LINE_TABLES[report])
+        return self._frames[report]
+
+    def __iter__(self):
+        return iter(LINE_TABLES)
+
+    def __len__(self) -> int:
+        return len(LINE_TABLES)
+
+
 @dataclass(frozen=True)
 class ExportTables:
     """Lazy DataFrames over the raw tables."""
@@ -62,15 +98,16 @@ class ExportTables:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "ExportTables":
-        """Read ``<root>/<table>.parquet`` for every raw table."""
+        """Read ``<root>/<table>.parquet`` for every raw table, with the
+        declared schemas (no footer sampling to infer them)."""
         root = root.rstrip("/")
 
         def table(name: str) -> DataFrame:
-            return spark.read.parquet(f"{root}/{name}.parquet")
+            return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
 
         return cls(
             export_files=table("export_files"),
-            lines={report: table(name) for report, name in LINE_TABLES.items()},
+            lines=_LazyTables(lambda name: spread(table(name))),
             channels=table("channels"),
         )
 
@@ -82,7 +119,9 @@ class ExportTables:
 
         def table(name: str) -> DataFrame:
             try:
-                return spark.read.parquet(f"{root}/{name}.parquet")
+                df = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
+                df.inputFiles()
+                return df
             except AnalysisException as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                     raise
@@ -90,7 +129,7 @@ class ExportTables:
 
         return cls(
             export_files=table("export_files"),
-            lines={report: table(name) for report, name in LINE_TABLES.items()},
+            lines=_LazyTables(lambda name: spread(table(name))),
             channels=table("channels"),
         )
 
