@@ -15,7 +15,8 @@ from channelscope.plans import ingest, pipeline, report, warehouse
 from channelscope.session import job_output_dir
 from channelscope.sources import csv_io, headers
 from channelscope.sources.exports import Exports
-from channelscope.sources.tables import REPORTS, ExportTables
+from channelscope.sources.tables import LINE_TABLES, REPORTS, SCHEMAS, ExportTables
+from channelscope.streaming import exports_stream
 
 
 def _exports(spark: SparkSession, root: str) -> Exports:
@@ -472,3 +473,41 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = job_output_dir(spark, "full_refresh", root)
     database = "channelscope_full_refresh_" + out.rstrip("/").split("/")[-2]
     return pipeline.full_refresh(_exports(spark, root), spark, out, database)
+
+
+# ------------------------------------------------------------ streaming ----
+
+def _stream_inputs(spark: SparkSession, root: str, reports: tuple[str, ...]):
+    files = exports_stream.file_stream(spark, root, SCHEMAS["export_files"], "export_files.parquet")
+    lines = {
+        r: exports_stream.file_stream(spark, root, SCHEMAS[LINE_TABLES[r]], f"{LINE_TABLES[r]}.parquet")
+        for r in reports
+    }
+    return files, lines
+
+
+def traffic_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic totals kept up to date from streams of files and lines; runs
+    the streams until the available input is consumed, then reads the view."""
+    state = exports_stream.ExportStreamState(spark, job_output_dir(spark, "traffic_totals_stream", root))
+    files, lines = _stream_inputs(spark, root, ("traffic",))
+    exports_stream.run_to_end(state.start(files, lines))
+    return state.traffic_totals()
+
+
+def daily_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Daily views per channel maintained from streams of files and lines."""
+    state = exports_stream.ExportStreamState(spark, job_output_dir(spark, "daily_views_stream", root))
+    files, lines = _stream_inputs(spark, root, ("dates",))
+    exports_stream.run_to_end(state.start(files, lines))
+    return state.daily_views()
+
+
+def ingest_exports_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The export ingest fed by streams: lines land per batch, then the
+    processed datasets and statuses are rebuilt from the landed rows."""
+    out = job_output_dir(spark, "ingest_exports_stream", root)
+    state = exports_stream.ExportStreamState(spark, f"{out}/state")
+    files, lines = _stream_inputs(spark, root, REPORTS)
+    exports_stream.run_to_end(state.start(files, lines, land_lines=True))
+    return ingest.ingest_exports(Exports(state.landed_tables()), f"{out}/processed")
