@@ -184,20 +184,20 @@ def sql_report(spark: SparkSession, database: str) -> DataFrame:
 def merge_daily_geography(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert one batch of geography files into the daily table.
 
-    ``batch`` holds per-key sums of newer files: ``channel_id, date, country,
+    ``batch`` holds per-key sums of files: ``channel_id, date, country,
     views, file_id, file_order`` (``file_order`` a sortable struct of the
-    file's modification time, name and id).  A key the batch holds takes the
-    batch's row from its newest file; keys it lacks keep their row.
+    file's modification time, name and id).  Per key the row of the newest
+    file wins, whether it is stored or in the batch; keys the batch lacks keep
+    their row.  Because the newer row always wins, merging a file again, or
+    merging files out of order, changes nothing.
     """
     keys = ["channel_id", "date", "country"]
-    newest = batch.groupBy(*keys).agg(F.max(F.struct("file_order", "views", "file_id")).alias("b")).select(
+    rows = batch if table is None else table.unionByName(batch)
+    newest = F.max(F.struct("file_order", "views", "file_id")).alias("b")
+    return rows.groupBy(*keys).agg(newest).select(
         *keys, F.col("b.views").alias("views"), F.col("b.file_id").alias("file_id"),
         F.col("b.file_order").alias("file_order"),
     )
-    if table is None:
-        return newest
-    kept = table.join(newest.select(*keys), [table[k].eqNullSafe(newest[k]) for k in keys], "left_anti")
-    return kept.unionByName(newest)
 
 
 def geography_file_sums(ex: Exports) -> DataFrame:

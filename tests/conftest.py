@@ -20,6 +20,7 @@ def spark():
         app_name="channelscope-tests",
         master="local[*]",
         shuffle_partitions=8,
+        extra_conf={"spark.driver.memory": "6g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
