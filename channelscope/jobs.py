@@ -316,16 +316,12 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- quality ----
 
 def quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Current lines set aside for an unreadable date or measure; the
-    quarantined and the passing lines are written to their own tables."""
-    ex = _exports(spark, root)
-    out = job_output_dir(spark, "quarantine_lines", root)
-    quarantined = quality.quarantine_lines(ex)
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantined")
-    for report in REPORTS:
-        passed = quality.checked_lines(ex, report).where(F.col("reason").isNull()).drop("reason")
-        passed.write.mode("overwrite").parquet(f"{out}/passed/{report}")
-    return spark.read.parquet(f"{out}/quarantined")
+    """Current lines set aside for an unreadable date or measure, written to
+    their own table; the passing lines stay available unchanged through
+    :func:`channelscope.operators.quality.passed_lines`."""
+    path = job_output_dir(spark, "quarantine_lines", root)
+    quality.write_quarantine(_exports(spark, root), path)
+    return spark.read.parquet(path)
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
