@@ -507,3 +507,8 @@ def ingest_exports_stream(spark: SparkSession, root: str) -> DataFrame:
     files, lines = _stream_inputs(spark, root, REPORTS)
     exports_stream.run_to_end(state.start(files, lines, land_lines=True))
     return ingest.ingest_exports(Exports(state.landed_tables()), f"{out}/processed")
+
+
+def weekly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly views per channel with the change from the week before."""
+    return trends.weekly_growth(_exports(spark, root))
