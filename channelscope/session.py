@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -43,11 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
     A job that writes intermediate or final data needs this to be set to a
-    folder every executor can reach.
+    folder every executor can reach.  Only a local-mode session, where driver
+    and executors share one machine, gets a fresh scratch folder when the
+    setting is missing.
     """
     directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
         directory = spark.sparkContext.getCheckpointDir()
+    if not directory and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder "
