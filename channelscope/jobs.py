@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.operators import aggregates, approx, cleaning, quality, rankings, trends, values
-from channelscope.plans import ingest, pipeline, report, warehouse
+from channelscope.plans import ingest, report, runs, warehouse
 from channelscope.session import job_output_dir
 from channelscope.sources import csv_io, headers
 from channelscope.sources.exports import Exports
@@ -461,14 +461,14 @@ def channel_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole analysis run: writes KPI table, chart data, summary and
     dictionary, and returns each channel's report lines."""
     out = job_output_dir(spark, "channel_report", root)
-    return pipeline.channel_report(_exports(spark, root), spark, out)
+    return runs.channel_report(_exports(spark, root), spark, out)
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Ingest, rebuild the warehouse and regenerate every report."""
     out = job_output_dir(spark, "full_refresh", root)
     database = "channelscope_full_refresh_" + out.rstrip("/").split("/")[-2]
-    return pipeline.full_refresh(_exports(spark, root), spark, out, database)
+    return runs.full_refresh(_exports(spark, root), spark, out, database)
 
 
 # ------------------------------------------------------------ streaming ----
