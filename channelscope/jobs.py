@@ -461,14 +461,22 @@ def channel_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole analysis run: writes KPI table, chart data, summary and
     dictionary, and returns each channel's report lines."""
     out = job_output_dir(spark, "channel_report", root)
-    return runs.channel_report(_exports(spark, root), spark, out)
+    ex = Exports(ExportTables.read(spark, root), keep_lines=True)
+    try:
+        return runs.channel_report(ex, spark, out)
+    finally:
+        ex.release()
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Ingest, rebuild the warehouse and regenerate every report."""
     out = job_output_dir(spark, "full_refresh", root)
     database = "channelscope_full_refresh_" + out.rstrip("/").split("/")[-2]
-    return runs.full_refresh(_exports(spark, root), spark, out, database)
+    ex = Exports(ExportTables.read(spark, root), keep_lines=True)
+    try:
+        return runs.full_refresh(ex, spark, out, database)
+    finally:
+        ex.release()
 
 
 # ------------------------------------------------------------ streaming ----

@@ -197,9 +197,13 @@ class Exports:
     reports shares the folder and file choice.
     """
 
-    def __init__(self, tables: ExportTables, max_broadcast_rows: int | None = None):
+    def __init__(self, tables: ExportTables, max_broadcast_rows: int | None = None, keep_lines: bool = False):
         self.tables = tables
         self.max_broadcast_rows = max_broadcast_rows
+        # Runs that compute many outputs from the same lines keep each report's
+        # read lines persisted (memory, spilling to disk) until release().
+        self.keep_lines = keep_lines
+        self._kept: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark, root: str) -> "Exports":
@@ -259,7 +263,19 @@ class Exports:
 
     def read_lines(self, report: str) -> DataFrame:
         """Current lines with the date reading in ``date`` (NULL when it fails)."""
-        return read_dates(self.current_lines(report), self.current_file_count, self.max_broadcast_rows)
+        if report in self._kept:
+            return self._kept[report]
+        lines = read_dates(self.current_lines(report), self.current_file_count, self.max_broadcast_rows)
+        if self.keep_lines:
+            lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept[report] = lines
+        return lines
+
+    def release(self) -> None:
+        """Drop the lines kept for a run."""
+        for lines in self._kept.values():
+            lines.unpersist()
+        self._kept.clear()
 
     def all_read_lines(self, report: str) -> DataFrame:
         """Every line of ``report``'s line table, current or not, with the
