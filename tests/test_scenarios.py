@@ -227,3 +227,22 @@ def test_ingest_status_marks_missing_reports(spark, tmp_path):
     assert status["dates"] == ("WARN", 0, 0)
     written = spark.read.parquet(str(tmp_path / "processed" / "traffic"))
     assert rows(written, "line_no", "source") == [(1, "Traffic Source_ch"), (2, "Traffic Source_ch")]
+
+
+def test_missing_line_tables_read_as_empty(spark, sf_small, tmp_path):
+    import shutil
+
+    for name in ("channels", "export_files", "traffic_lines"):
+        shutil.copy(f"{sf_small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    from channelscope.plans import ingest as ingest_plan
+    from channelscope.sources.exports import Exports
+    from channelscope.sources.tables import ExportTables
+
+    tables = ExportTables.read_optional(spark, str(tmp_path))
+    assert tables.line_table("content").count() == 0
+    assert "views_from_playlist" in tables.line_table("content").columns
+    scan = {(r["report"], r["present"], r["data_lines"] > 0) for r in ingest_plan.optional_scan(Exports(tables)).collect()}
+    assert ("content", True, True) not in scan
+    assert any(r == "traffic" and has for r, _, has in scan)
+    kpis = aggregates.kpi_table(Exports(tables)).collect()
+    assert all(r["total_videos"] == 0 and r["subs_total_gain"] == 0.0 for r in kpis)
