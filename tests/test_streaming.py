@@ -47,7 +47,7 @@ def test_stream_equals_batch_after_restart(spark, sf_odd, tmp_path):
         }
         exports_stream.run_to_end(state.start(files, lines))
 
-    # First round: most lines but few files, so many lines come before their
+    # First arrival: most lines but few files, so many lines come before their
     # file's row and some folders see an older file before a newer one.
     _write(chunks["files"][:2], dirs["files"], 0)
     _write(chunks["traffic"][:5], dirs["traffic"], 0)
