@@ -138,7 +138,7 @@ def fit_quality(labelled: DataFrame, features: int = FEATURES, ridge: float = RI
         return np.concatenate(((z.T @ z).ravel(), z.T @ label))
 
     normal = _summed(labelled, size * size + size, equations)
-    gram = normal[: size * size].reshape(size, size) + ridge * n * np.eye(size) / size
+    gram = normal[: size * size].reshape(size, size) + ridge * n * np.eye(size)
     model.weights = np.linalg.solve(gram + 1e-9 * np.eye(size), normal[size * size:])
 
     def histogram(stats: np.ndarray, label: np.ndarray) -> np.ndarray:
