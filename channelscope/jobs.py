@@ -81,8 +81,11 @@ def legacy_subscribed_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_table(spark: SparkSession, root: str) -> DataFrame:
-    """One KPI row per channel."""
-    return aggregates.kpi_table(_exports(spark, root))
+    """One KPI row per channel, written as headed CSV for reports."""
+    out = job_output_dir(spark, "kpi_table", root)
+    table = aggregates.kpi_table(_exports(spark, root))
+    csv_io.write_csv(table, out)
+    return csv_io.read_csv_typed(spark, out, ", ".join(f"{name} {kind}" for name, kind in table.dtypes))
 
 
 def subscriber_split(spark: SparkSession, root: str) -> DataFrame:
@@ -383,15 +386,8 @@ def table_reload(spark: SparkSession, root: str) -> DataFrame:
         # The processed files carry the warehouse columns in reverse order,
         # so loading by position would put values in the wrong columns.
         df = warehouse.conformed_table(ex, report)
-        df.select(*reversed(df.columns)).write.mode("overwrite").option("header", True).csv(
-            f"{processed_dir}/{report}"
-        )
-    processed = {
-        r: spark.read.option("header", True).schema(
-            ", ".join(reversed([c.strip() for c in warehouse.TABLE_SCHEMAS[r].split(",")]))
-        ).csv(f"{processed_dir}/{r}")
-        for r in REPORTS
-    }
+        df.select(*reversed(df.columns)).write.mode("overwrite").parquet(f"{processed_dir}/{report}")
+    processed = {r: spark.read.parquet(f"{processed_dir}/{r}") for r in REPORTS}
     database, location = _warehouse_db(spark, root, "table_reload")
     return warehouse.table_reload(spark, database, location, processed)
 
@@ -427,10 +423,11 @@ def ingest_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Standardize and overwrite the processed daily dataset."""
+    """Write all five processed datasets, then standardize the daily one."""
     ex = _exports(spark, root)
     out = job_output_dir(spark, "standardize_exports", root)
     headers.rename_aliases(ex.export_files).write.mode("overwrite").parquet(f"{out}/headers")
+    ingest.raise_failed(ingest.write_processed(ex, out))
     ingest.standardize_exports(ex).write.mode("overwrite").parquet(f"{out}/dates")
     return spark.read.parquet(f"{out}/dates")
 
@@ -461,7 +458,7 @@ def channel_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole analysis run: writes KPI table, chart data, summary and
     dictionary, and returns each channel's report lines."""
     out = job_output_dir(spark, "channel_report", root)
-    ex = Exports(ExportTables.read(spark, root), keep_lines=True)
+    ex = Exports(ExportTables.read_optional(spark, root), keep_lines=True)
     try:
         return runs.channel_report(ex, spark, out)
     finally:
@@ -482,12 +479,10 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ streaming ----
 
 def _stream_inputs(spark: SparkSession, root: str, reports: tuple[str, ...]):
-    files = exports_stream.file_stream(spark, root, SCHEMAS["export_files"], "export_files.parquet")
-    lines = {
-        r: exports_stream.file_stream(spark, root, SCHEMAS[LINE_TABLES[r]], f"{LINE_TABLES[r]}.parquet")
-        for r in reports
-    }
-    return files, lines
+    def stream(name: str) -> DataFrame:
+        return exports_stream.table_stream(spark, root, name, SCHEMAS[name])
+
+    return stream("export_files"), {r: stream(LINE_TABLES[r]) for r in reports}
 
 
 def traffic_totals_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -81,8 +81,9 @@ def warehouse_build(ex: Exports, spark: SparkSession, database: str, location: s
         path = f"{location}/{table}"
         conformed_table(ex, report).write.mode("overwrite").parquet(path)
         name = f"`{database}`.`{table}`"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
+        # The name may still point at an earlier build's folder.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return table_counts(spark, database)
 
 
@@ -106,8 +107,9 @@ def table_reload(spark: SparkSession, database: str, location: str, processed: d
     for report in REPORTS:
         table = TABLE_NAMES[report]
         name = f"`{database}`.`{table}`"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_SCHEMAS[report]}) USING parquet "
+            f"CREATE TABLE {name} ({TABLE_SCHEMAS[report]}) USING parquet "
             f"LOCATION '{location}/{table}'"
         )
         columns = spark.table(name).columns
@@ -117,16 +119,15 @@ def table_reload(spark: SparkSession, database: str, location: str, processed: d
     return table_counts(spark, database)
 
 
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Expose DataFrames as temporary views under the warehouse table names."""
-    for report, df in tables.items():
-        df.createOrReplaceTempView(TABLE_NAMES[report])
-
-
 def warehouse_sql(spark: SparkSession, database: str, query: str) -> DataFrame:
-    """Run a caller's SQL with ``database`` as the current namespace."""
-    spark.sql(f"USE `{database}`")
-    return spark.sql(query)
+    """Run a caller's SQL with ``database`` as the current namespace; the
+    session's own namespace is the same afterwards."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(query)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:

@@ -32,7 +32,6 @@ from channelscope.functions.readings import (
     month_name_date,
     strip_space,
 )
-from channelscope.operators.joins import join_small
 from channelscope.sources.tables import REPORTS, ExportTables
 
 # Folder-name prefixes of each report, in priority order; a folder matches
@@ -174,18 +173,11 @@ def date_reading(date_text: Column, fmt: Column) -> Column:
     )
 
 
-def read_dates(
-    lines: DataFrame, file_rows: int | None = None, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def read_dates(lines: DataFrame) -> DataFrame:
     """``lines`` with ``date`` replaced by its date reading and the raw text
-    kept as ``date_text``.  The per-file format comes from the same lines.
-
-    ``file_rows`` bounds the number of distinct files in ``lines`` (for
-    instance the number of current files); it decides whether the per-file
-    formats are broadcast without scanning the lines to count them.
-    """
+    kept as ``date_text``.  The per-file format comes from the same lines."""
     formats = file_date_formats(lines).select("file_id", "format")
-    with_fmt = join_small(lines, formats, "file_id", max_rows=max_broadcast_rows, rows=file_rows)
+    with_fmt = lines.join(formats, "file_id")
     reading = date_reading(F.col("date"), F.col("format"))
     return with_fmt.withColumn("date_text", F.col("date")).withColumn("date", reading).drop("format")
 
@@ -197,9 +189,8 @@ class Exports:
     reports shares the folder and file choice.
     """
 
-    def __init__(self, tables: ExportTables, max_broadcast_rows: int | None = None, keep_lines: bool = False):
+    def __init__(self, tables: ExportTables, keep_lines: bool = False):
         self.tables = tables
-        self.max_broadcast_rows = max_broadcast_rows
         # Runs that compute many outputs from the same lines keep each report's
         # read lines persisted (memory, spilling to disk) until release().
         self.keep_lines = keep_lines
@@ -233,22 +224,6 @@ class Exports:
     def current_files(self) -> DataFrame:
         return current_files(self.export_files)
 
-    @cached_property
-    def current_file_count(self) -> int:
-        """Number of current files (a small job over the file metadata).
-
-        The current-file table is kept in memory (spilling to disk) once
-        counted, so the joins that follow do not recompute the folder and
-        file choice; lost blocks are rebuilt from lineage.
-        """
-        self.current_files.persist(StorageLevel.MEMORY_AND_DISK)
-        return self.current_files.count()
-
-    @cached_property
-    def file_count(self) -> int:
-        """Number of export files (a small job over the file metadata)."""
-        return self.export_files.count()
-
     def current_files_of(self, report: str) -> DataFrame:
         return self.current_files.where(F.col("report") == report)
 
@@ -257,15 +232,13 @@ class Exports:
         with ``channel_id`` and ``folder``; junk and repeated lines kept."""
         files = self.current_files_of(report).select("file_id", "channel_id", "folder")
         lines = self.tables.line_table(report)
-        return join_small(
-            lines, files, "file_id", max_rows=self.max_broadcast_rows, rows=self.current_file_count
-        )
+        return lines.join(files, "file_id")
 
     def read_lines(self, report: str) -> DataFrame:
         """Current lines with the date reading in ``date`` (NULL when it fails)."""
         if report in self._kept:
             return self._kept[report]
-        lines = read_dates(self.current_lines(report), self.current_file_count, self.max_broadcast_rows)
+        lines = read_dates(self.current_lines(report))
         if self.keep_lines:
             lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept[report] = lines
@@ -281,11 +254,7 @@ class Exports:
         """Every line of ``report``'s line table, current or not, with the
         date reading of its own file and the file's ``channel_id``."""
         files = self.export_files.select("file_id", "channel_id")
-        lines = join_small(
-            self.tables.line_table(report), files, "file_id", how="left",
-            max_rows=self.max_broadcast_rows, rows=self.file_count,
-        )
-        return read_dates(lines, self.file_count, self.max_broadcast_rows)
+        return read_dates(self.tables.line_table(report).join(files, "file_id", "left"))
 
     def data_lines(self, report: str) -> DataFrame:
         """Current lines whose date reads; each occurrence counts."""

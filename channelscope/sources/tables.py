@@ -52,23 +52,8 @@ SCHEMAS = {
 }
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
-    """Hash-partition ``df`` over the cluster when its scan has fewer
-    partitions than the default parallelism.
-
-    A small table stored as one row group scans as a single task; spreading
-    it lets the per-line parsing that follows use every core.  Large inputs
-    already scan as many splits and are left alone, so this never adds a
-    shuffle of big data.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys)
-
-
 class _LazyTables(Mapping):
-    """Line tables by report, each read (and spread) on first use."""
+    """Line tables by report, each read on first use."""
 
     def __init__(self, load):
         self._load = load
@@ -107,7 +92,7 @@ class ExportTables:
 
         return cls(
             export_files=table("export_files"),
-            lines=_LazyTables(lambda name: spread(table(name))),
+            lines=_LazyTables(table),
             channels=table("channels"),
         )
 
@@ -119,9 +104,7 @@ class ExportTables:
 
         def table(name: str) -> DataFrame:
             try:
-                df = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
-                df.inputFiles()
-                return df
+                return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
             except AnalysisException as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                     raise
@@ -129,7 +112,7 @@ class ExportTables:
 
         return cls(
             export_files=table("export_files"),
-            lines=_LazyTables(lambda name: spread(table(name))),
+            lines=_LazyTables(table),
             channels=table("channels"),
         )
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelscope import jobs
+from channelscope.functions.readings import count_reading
 from channelscope.operators import aggregates, rankings, trends
 from channelscope.plans import warehouse
 from channelscope.sources.exports import Exports
@@ -29,7 +30,7 @@ def test_top_k_limits_each_partition_before_the_shuffle(ex):
 
 def test_scans_are_pruned_and_filtered(ex):
     plan = plan_text(aggregates.traffic_totals(ex))
-    assert "ReadSchema: struct<file_id:bigint,line_no:int,date:string,traffic_source:string,views:string>" in plan
+    assert "ReadSchema: struct<file_id:bigint,date:string,traffic_source:string,views:string>" in plan
     assert "PushedFilters: [IsNotNull(file_id)]" in plan
 
 
@@ -41,19 +42,20 @@ def test_line_paths_have_no_python(ex):
 
 
 def test_per_file_tables_are_broadcast_when_small(ex):
-    plan = plan_text(aggregates.daily_views(ex))
+    views = aggregates.daily_views(ex)
+    views.collect()
+    plan = plan_text(views).split("== Initial Plan ==")[0]  # as adaptive execution settled it
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_large_per_file_tables_are_shuffle_joined(spark, sf_small):
-    # Past the row bound no broadcast is requested; with Spark's own size
-    # estimate also switched off the join falls back to a shuffle join.
+    # With Spark's own broadcasts switched off the join is a shuffle join.
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        limited = Exports(ExportTables.read(spark, sf_small), max_broadcast_rows=0)
+        limited = Exports(ExportTables.read(spark, sf_small))
         df = aggregates.daily_views(limited)
         assert "SortMergeJoin" in plan_text(df)
         assert df.count() == aggregates.daily_views(Exports(ExportTables.read(spark, sf_small))).count()
@@ -138,11 +140,15 @@ def test_split_moving_average_equals_the_window(spark, partitions):
     assert a == b
 
 
-def test_views_moving_average_split_path_matches(spark, sf_odd):
+def test_views_moving_average_equals_one_window_per_channel(spark, sf_odd):
     ex = Exports(ExportTables.read(spark, sf_odd))
-    plain = trends.views_moving_average(ex)
-    split = trends.views_moving_average(ex, hot_file_bytes=-1)
-    def rounded(rows):
-        return sorted((r[0], r[1], r[2], round(r[3], 9)) for r in rows)
+    lines = (
+        ex.data_lines("dates").select("channel_id", "date", "line_no", "file_id", count_reading("views").alias("views"))
+        .where("views is not null")
+    )
+    plain = trends.moving_average(lines, "views", ["date", "line_no", "file_id", "views"], ["channel_id"], 7, "ma")
+
+    def rounded(df):
+        return sorted((r[0], r[1], r[2], round(r[3], 9)) for r in df.collect())
 
-    assert rounded(plain.collect()) == rounded(split.collect())
+    assert rounded(trends.views_moving_average(ex)) == rounded(plain.select("channel_id", "date", "views", "ma"))
\ No newline at end of file
