@@ -27,7 +27,7 @@ from channelscope.llm.storage import read_table, stored
 from channelscope.llm.vocabulary import SPLIT_PATTERN, read_ranks, split_at_spaces
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 
 
 def _packed_numbers(numbers: np.ndarray) -> bytes:
