@@ -16,31 +16,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelscope.llm.hash_filter import HashFilter
 from channelscope.llm.storage import read_table, stored
 from channelscope.llm.word_hashes import PUNCTUATION, WordHasher
 
 WINDOW = 10
-_FLAGS = 1 << 20
-
-
-class TermFilter:
-    """Tells words that can't be among some terms, in a fixed amount of memory:
-    two rows of flags, by the first and by the last bits of a hash (a Bloom filter)."""
-
-    def __init__(self, terms: DataFrame):
-        self.flags = np.zeros((2, _FLAGS), bool)
-        for row, part in enumerate((F.shiftrightunsigned("term", 44), F.col("term").bitwiseAND(_FLAGS - 1))):
-            self.flags[row, terms.select(part.alias("flag")).distinct().toPandas()["flag"].to_numpy(int)] = True
-
-    def __call__(self, words: np.ndarray) -> np.ndarray:
-        """Places in ``words`` that may hold a term; a few may not."""
-        places = np.flatnonzero(self.flags[0][(words >> np.uint64(44)).astype(np.int64)])
-        return places[self.flags[1][(words[places] & np.uint64(_FLAGS - 1)).astype(np.int64)]]
 
 
 def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """How often each of ``terms`` occurs in ``docs``; absent terms have no row."""
-    among = docs.sparkSession.sparkContext.broadcast(TermFilter(terms))
+    among = docs.sparkSession.sparkContext.broadcast(HashFilter(terms, "term"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(PUNCTUATION)
@@ -98,32 +83,33 @@ def build_index(docs: DataFrame, terms: DataFrame, window: int = WINDOW) -> Data
     start from, also have the words up to ``window`` - 1 before and after (0 beyond
     the text); a document without any of them can't match and has no postings.
     """
+    width = 2 * window - 1
     context = docs.sparkSession.sparkContext
-    first_terms = context.broadcast(TermFilter(terms.where("rarest")))
-    all_terms = context.broadcast(TermFilter(terms))
+    first_terms = context.broadcast(HashFilter(terms.where("rarest"), "term"))
+    all_terms = context.broadcast(HashFilter(terms, "term"))
 
-    @F.pandas_udf("n_words long, postings array<struct<term: long, position: long, around: array<long>>>")
+    @F.pandas_udf("n_words long, terms array<long>, positions array<long>, first array<int>, around array<long>")
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher, margin = WordHasher(PUNCTUATION), np.zeros(window - 1, np.uint64)
         for texts in batches:
-            sizes, postings = [], []
+            found = []
             for words in hasher.hashes(texts):
-                sizes.append(len(words))
-                starts = set(first_terms.value(words).tolist())
-                if not starts:
-                    postings.append([])
-                    continue
+                starts = first_terms.value(words)
+                places = all_terms.value(words) if len(starts) else starts
                 padded = np.concatenate((margin, words, margin)).view(np.int64)
-                postings.append([
-                    {"term": padded[at + window - 1], "position": at,
-                     "around": padded[at:at + 2 * window - 1] if at in starts else None}
-                    for at in all_terms.value(words).tolist()
-                ])
-            yield pd.DataFrame({"n_words": sizes, "postings": postings})
-
+                around = padded[starts[:, None] + np.arange(width)].ravel()
+                # Which context belongs to a place, from 1; 0 for the second-rarest terms.
+                first = np.where(np.isin(places, starts), np.searchsorted(starts, places) + 1, 0)
+                found.append((len(words), words[places].view(np.int64), places, first.astype(np.int32), around))
+            yield pd.DataFrame(found, columns=["n_words", "terms", "positions", "first", "around"])
+
+    postings = F.transform(F.arrays_zip("i.terms", "i.positions", "i.first"), lambda p: F.struct(
+        p["terms"].alias("term"), p["positions"].alias("position"),
+        F.when(p["first"] > 0, F.slice("i.around", (p["first"] - 1) * width + 1, width)).alias("around"),
+    ))
     return stored(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", index("text").alias("i"))
-        .select("row", "doc_id", "i.*"),
+        .select("row", "doc_id", "i.n_words", postings.alias("postings")),
         "positional-index",
     )
 
