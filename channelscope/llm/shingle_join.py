@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelscope.llm.components import connected_components
+from channelscope.llm.hash_filter import HashFilter
 from channelscope.llm.storage import read_table, stored
 from channelscope.llm.word_hashes import WordHasher, mixed
 
@@ -30,7 +31,7 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 # Sets of a group that a task compares at once.
 BLOCK = 1000
-_BUCKETS = 1 << 20
+_BUCKETS = 1 << 18
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -45,7 +46,7 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+    return (hashes >> np.uint64(46)).astype(np.int64)
 
 
 def _shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -53,15 +54,15 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
     order shingles from rare to common."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, total = WordHasher(), np.zeros(_BUCKETS, np.int64)
+        hasher, total = WordHasher(), np.zeros(_BUCKETS, np.float32)
         for batch in batches:
             for words in hasher.hashes(batch["text"]):
-                np.add.at(total, _bucket(shingles(words)), 1)
+                np.add.at(total, _bucket(shingles(words)), np.float32(1))
         yield pd.DataFrame({"total": [total.tobytes()]})
 
     parts = docs.select("text").mapInPandas(count, "total binary").rdd
-    return parts.map(lambda row: np.frombuffer(row[0], np.int64)).treeAggregate(
-        np.zeros(_BUCKETS, np.int64), np.add, np.add
+    return parts.map(lambda row: np.frombuffer(row[0], np.float32)).treeAggregate(
+        np.zeros(_BUCKETS, np.float32), np.add, np.add
     )
 
 
@@ -156,16 +157,21 @@ def divide_skip_links(sets: list[np.ndarray], sides: np.ndarray | None = None) -
 
 
 def _with_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` (set_id, text_key, more) with the set's ``shingles``."""
+    """``wanted`` (set_id, text_key, more) with the set's ``shingles``, read again
+    from the texts; no text is shuffled."""
+    among = docs.sparkSession.sparkContext.broadcast(HashFilter(wanted, "text_key"))
 
-    @F.pandas_udf("array<long>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
-        for texts in batches:
-            yield pd.Series([shingles(x).view(np.int64) for x in hasher.hashes(texts)], dtype=object)
+        for batch in batches:
+            rows = batch.iloc[among.value(batch["text_key"].to_numpy(np.int64).view(np.uint64))]
+            rows = rows.drop_duplicates("text_key")
+            sets = pd.Series([shingles(x).view(np.int64) for x in hasher.hashes(rows["text"])], rows.index, object)
+            yield rows[["text_key"]].assign(shingles=sets)
 
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key")
-    return texts.dropDuplicates(["set_id"]).withColumn("shingles", whole("text")).drop("text", "text_key")
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    found = keyed.mapInPandas(whole, "text_key long, shingles array<long>")
+    return found.join(wanted, "text_key").dropDuplicates(["set_id"]).drop("text_key")
 
 
 def _group_links(members: DataFrame) -> DataFrame:
@@ -227,7 +233,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = entries.groupBy("shingle").agg(
         F.min("set_id").alias("hub"), F.max("set_id").alias("last"), F.min_by("size", "set_id").alias("hub_size")
     ).where("hub <> last").drop("last")
-    lists = stored(entries.join(shared, "shingle").distinct(), "short-lists")
+    # Both sides grow with the documents: one plan for every size.
+    lists = stored(entries.join(shared.hint("merge"), "shingle").distinct(), "short-lists")
 
     enough = F.col("met") >= F.least(least_shared(F.col("size")), least_shared(F.col("hub_size")))
     nearest = Window.partitionBy("set_id").orderBy(F.desc("met"), "hub")
