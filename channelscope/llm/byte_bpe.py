@@ -23,11 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelscope.llm.storage import read_table, stored
+from channelscope.llm.storage import read_table, stored_by
 from channelscope.llm.vocabulary import SPLIT_PATTERN, read_ranks, split_at_spaces
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 
 
 def _packed_numbers(numbers: np.ndarray) -> bytes:
@@ -102,7 +102,8 @@ def _listed(docs: DataFrame, ranks: dict[bytes, int], buckets: int) -> DataFrame
         for frame in listed(batches):
             yield frame.reindex(columns=columns).astype({"doc_id": "Int64", "bucket": "Int32"}).replace({np.nan: None})
 
-    return stored(docs.select("doc_id", "text").mapInPandas(whole_rows, schema), "positions")
+    # Dealt by block, so that positions needn't be shuffled to meet their words.
+    return stored_by(docs.select("doc_id", "text").mapInPandas(whole_rows, schema), "block", buckets, "positions")
 
 
 def _encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -112,9 +113,12 @@ def _encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
         seen: dict[bytes, list[int]] = {}
+        current = None
         for batch in batches:
             ids, counts = [], []
-            for lengths, packed in zip(batch["lengths"], batch["words"]):
+            for bucket, lengths, packed in zip(batch["bucket"], batch["lengths"], batch["words"]):
+                if bucket != current:
+                    seen, current = {}, bucket
                 data, found = zstandard.decompress(packed), []
                 ends = np.cumsum(_numbers(lengths)).tolist()
                 for start, end in zip([0, *ends], ends):
@@ -126,8 +130,9 @@ def _encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 counts.append(_packed_numbers(np.fromiter(map(len, found), np.uint32)))
             yield pd.DataFrame({"block": batch["block"], "bucket": batch["bucket"], "ids": ids, "counts": counts})
 
-    # All rows of a bucket, and so of a word, go to one task.
-    return words.repartition("bucket").mapInPandas(encode, "block long, bucket int, ids binary, counts binary")
+    # All rows of a bucket, and so of a word, go to one task, one after the other.
+    dealt = words.repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.mapInPandas(encode, "block long, bucket int, ids binary, counts binary")
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -27,6 +27,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, parts: int, name: str) -> DataFrame:
+    """Like ``stored``, dealt into ``parts`` by the hash of ``key``: grouping the
+    result by ``key`` needs no shuffle."""
+    spark, table = df.sparkSession, f"stored_{uuid.uuid4().hex}"
+    df.write.bucketBy(parts, key).option("path", new_folder(spark, name)).saveAsTable(table)
+    found = spark.table(table)
+    # Only the name goes; the files of a table with a path of its own stay.
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def id_bucket(column: str, buckets: int) -> Column:
     """crc32 of the id as text, modulo ``buckets``; -1 for a missing id."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % buckets, F.lit(-1))
