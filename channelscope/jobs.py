@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelscope.operators import aggregates, approx, cleaning, quality, rankings, trends, values
+from channelscope.operators import aggregates, approx, cleaning, growth, quality, rankings, trends, values
 from channelscope.plans import ingest, report, runs, warehouse
 from channelscope.session import job_output_dir
 from channelscope.sources import csv_io, headers
@@ -515,3 +515,40 @@ def ingest_exports_stream(spark: SparkSession, root: str) -> DataFrame:
 def weekly_growth(spark: SparkSession, root: str) -> DataFrame:
     """Weekly views per channel with the change from the week before."""
     return trends.weekly_growth(_exports(spark, root))
+
+
+# --------------------------------------------------------------- growth ----
+
+def growth_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Latest change in views per channel by source, country, title and audience."""
+    return growth.growth_drivers(_exports(spark, root))
+
+
+def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Views, watch time and engagement per channel and month."""
+    return growth.monthly_engagement(_exports(spark, root))
+
+
+def subs_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriber gains per channel and week with the change from the week before."""
+    return growth.subs_growth(_exports(spark, root))
+
+
+def video_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """First and last day, lines and playlist views per video."""
+    return growth.video_lifetime(_exports(spark, root))
+
+
+def episode_launches(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist views of each video in its first 7 and 28 days."""
+    return growth.episode_launches(_exports(spark, root))
+
+
+def title_words(spark: SparkSession, root: str) -> DataFrame:
+    """Videos and playlist views per word of each channel's titles."""
+    return growth.title_words(_exports(spark, root))
+
+
+def source_mix_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How traffic shares move between snapshots of a channel's traffic folder."""
+    return growth.source_mix_drift(_exports(spark, root))
