@@ -16,18 +16,18 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelscope.llm.pre_tokens import character_kinds, pre_tokens
 from channelscope.llm.storage import read_table, stored_by
-from channelscope.llm.vocabulary import SPLIT_PATTERN, read_ranks, split_at_spaces
+from channelscope.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 6_000_000
 
 
 def _packed_numbers(numbers: np.ndarray) -> bytes:
@@ -55,43 +55,35 @@ def _blocks(texts: pd.Series) -> Iterator[slice]:
 def _listed(docs: DataFrame, ranks: dict[bytes, int], buckets: int) -> DataFrame:
     """Per document its ``positions``, and per block and hash bucket the ``words``
     that aren't tokens, with their lengths."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, character_kinds()))
     first_place = max(ranks.values()) + 1
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, known = regex.compile(SPLIT_PATTERN).findall, vocabulary.value
+        known, kinds = shared.value
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in _blocks(batch["text"]):
-                parts = [split_at_spaces(x or "") for x in batch["text"].iloc[rows]]
-                pieces = {part: split(part) for part in set().union(*parts)}
-                coded = {word: word.encode() for word in set().union(*pieces.values())}
-                places = {word: known[data] for word, data in coded.items() if data in known}
-                others: list[list[bytes]] = [[] for _ in range(buckets)]
-                for word, data in coded.items():
-                    if word not in places:
-                        others[crc32(data) % buckets].append(data)
-                next_place = first_place
-                for words in others:
-                    words.sort()
-                    for data in words:
-                        places[data.decode()] = next_place
-                        next_place += 1
-                part_places = {part: [places[word] for word in found] for part, found in pieces.items()}
+                found, texts = pre_tokens([x or "" for x in batch["text"].iloc[rows]], kinds)
+                coded = [word.encode() for word in found]
+                places = np.array([known.get(data, -1) for data in coded], np.int64)
+                others: list[list[tuple[bytes, int]]] = [[] for _ in range(buckets)]
+                for number in np.flatnonzero(places < 0).tolist():
+                    others[crc32(coded[number]) % buckets].append((coded[number], number))
+                for bucket in others:
+                    bucket.sort()
+                order = [number for bucket in others for _, number in bucket]
+                places[order] = np.arange(first_place, first_place + len(order))
+                words = [[data for data, _ in bucket] for bucket in others]
                 yield pd.DataFrame({
                     "block": block,
                     "doc_id": batch["doc_id"].iloc[rows].astype("Int64"),
-                    "positions": [
-                        _packed_numbers(np.fromiter(
-                            chain.from_iterable(map(part_places.__getitem__, x)), np.uint32
-                        )) for x in parts
-                    ],
+                    "positions": [_packed_numbers(places[x]) for x in texts],
                 })
                 yield pd.DataFrame({
                     "block": block,
                     "bucket": range(buckets),
-                    "lengths": [_packed_numbers(np.array([len(x) for x in words], np.uint32)) for words in others],
-                    "words": [zstandard.compress(b"".join(words)) for words in others],
+                    "lengths": [_packed_numbers(np.array([len(x) for x in bucket], np.uint32)) for bucket in words],
+                    "words": [zstandard.compress(b"".join(bucket)) for bucket in words],
                 })
                 block += 1
 

@@ -15,12 +15,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from channelscope.llm import (
     byte_bpe, decontamination, html_text, language, license_scan, line_quality, quality_model, shingle_join,
     token_counts, warc,
 )
+from channelscope.llm.pre_tokens import character_kinds, pre_tokens
 from channelscope.llm.vocabulary import SPLIT_PATTERN, split_at_spaces
 
 RNG = random.Random(5)
@@ -212,6 +214,16 @@ def test_bpe_equals_the_library_and_round_trips(spark, odd, nothing):
     assert byte_bpe.encode_texts(nothing, ranks).count() == 0
 
 
+def test_pre_tokens_equal_the_pattern():
+    pieces = [*" \n\t\r\0\x1c\x85'aBéж漢٣²1.!", "  ", "\u00a0", "\u2028", "'s", "'T", "'re", "'ve", "'ll", "'m", "'d", "😀", "\u0301"]
+    kinds, split = character_kinds(), regex.compile(SPLIT_PATTERN).findall
+    for _ in range(2_000):
+        texts = ["".join(RNG.choices(pieces, k=RNG.randint(0, 12))) for _ in range(RNG.randint(1, 5))]
+        words, found = pre_tokens(texts, kinds)
+        assert [[words[i] for i in text] for text in found] == [split(text) for text in texts]
+        assert len(set(words)) == len(words)
+
+
 def test_parts_between_spaces_split_alike():
     plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=small_vocabulary(), special_tokens={})
     for _ in range(20_000):
