@@ -14,7 +14,7 @@ import regex
 from channelscope.llm.word_hashes import mixed
 
 _LETTER, _NUMBER, _OTHER, _SPACE, _BORDER = range(5)
-_TOKENS_AT_ONCE = 100_000
+_TOKENS_AT_ONCE = 20_000
 
 
 def character_kinds() -> np.ndarray:
