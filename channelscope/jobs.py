@@ -320,11 +320,10 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current lines set aside for an unreadable date or measure, written to
-    their own table; the passing lines stay available unchanged through
-    :func:`channelscope.operators.quality.passed_lines`."""
+    their own table; the passing lines are written beside it, unchanged."""
     path = job_output_dir(spark, "quarantine_lines", root)
-    quality.write_quarantine(_exports(spark, root), path)
-    return spark.read.parquet(path)
+    quality.write_checked_lines(_exports(spark, root), path)
+    return spark.read.parquet(f"{path}/quarantined")
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:

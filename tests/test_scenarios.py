@@ -190,7 +190,7 @@ def test_merge_equals_sequential_upserts(spark):
     assert sequential == merged
 
 
-def test_quarantine_and_late_lines(spark):
+def test_quarantine_and_late_lines(spark, tmp_path):
     files = [file_row(1, 10, "Traffic Source_ch", name="Traffic 2025-06-01_2025-06-02 x.csv")]
     lines = {"traffic": line_rows("traffic", 1, [
         traffic(1, "2025-06-01", "External", "1,012"), traffic(2, "Date", "Traffic source", "Views"),
@@ -198,6 +198,18 @@ def test_quarantine_and_late_lines(spark):
     ex = make_exports(spark, files, lines)
     assert rows(quality.quarantine_lines(ex), "line_no", "reason") == [(1, "bad_measure"), (2, "bad_date")]
     assert rows(quality.late_lines(ex), "line_no", "date") == [(3, D(2025, 5, 1))]
+    quality.write_checked_lines(ex, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/quarantined").count() == 2
+    passed, table = spark.read.parquet(f"{tmp_path}/passed/traffic"), ex.tables.line_table("traffic")
+    assert passed.columns == table.columns
+    assert rows(passed, *table.columns) == rows(table.where("line_no > 2"), *table.columns)
+
+
+def test_duplicate_lines_are_equal_in_every_column(spark):
+    lines = [traffic(1, "2025-06-01", None, "1"), traffic(1, "2025-06-01", None, "1"),
+             traffic(2, "2025-06-01", "External", "1"), traffic(2, "2025-06-01", "External", "2"), traffic(3, None, None, None)]
+    ex = make_exports(spark, [file_row(1, 10, "Traffic Source_ch")], {"traffic": line_rows("traffic", 1, lines)})
+    assert rows(quality.duplicate_lines(ex), "report", "line_no", "copies") == [("traffic", 1, 2)]
 
 
 def test_header_renames(spark):
