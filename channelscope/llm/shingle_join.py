@@ -34,7 +34,7 @@ BLOCK = 1000
 _BUCKETS = 1 << 18
 
 
-def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of ``size`` consecutive words; fewer words make one."""
     if not len(words):
         return words
@@ -49,7 +49,7 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(46)).astype(np.int64)
 
 
-def _shingle_counts(docs: DataFrame) -> np.ndarray:
+def _shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """How many sets hold a shingle, by hash bucket: a fixed number of counts that
     order shingles from rare to common."""
 
@@ -57,7 +57,7 @@ def _shingle_counts(docs: DataFrame) -> np.ndarray:
         hasher, total = WordHasher(), np.zeros(_BUCKETS, np.float32)
         for batch in batches:
             for words in hasher.hashes(batch["text"]):
-                np.add.at(total, _bucket(shingles(words)), np.float32(1))
+                np.add.at(total, _bucket(shingles(words, shingle_words)), np.float32(1))
         yield pd.DataFrame({"total": [total.tobytes()]})
 
     parts = docs.select("text").mapInPandas(count, "total binary").rdd
@@ -71,18 +71,18 @@ def least_shared(size: Column) -> Column:
     return 1 + F.floor(size / 50)
 
 
-def _short_lists(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _short_lists(own: np.ndarray, counts: np.ndarray, min_percent: int) -> np.ndarray:
     """The rarest shingles of a set.  Any similar set lacks so few shingles that
     it shares ``least_shared`` of these, if it lists its own in the same order."""
-    overlap = -(-MIN_PERCENT * len(own) // 100)
+    overlap = -(-min_percent * len(own) // 100)
     length = len(own) - overlap + 1 + len(own) // 50
     return own[np.argsort(counts[_bucket(own)], kind="stable")[:length]]
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (null without words), ``text_key``
     and ``rarest`` shingles of every row."""
-    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs))
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, shingle_words))
 
     @F.pandas_udf("n_shingles long, set_id long, rarest array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -90,10 +90,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         for texts in batches:
             rows = []
             for words in hasher.hashes(texts):
-                own = shingles(words)
+                own = shingles(words, shingle_words)
                 set_id = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
                 # A task lists a set once, however many copies it meets.
-                rare = _short_lists(own, counts.value).view(np.int64) if len(own) and set_id not in met else None
+                new = len(own) and set_id not in met
+                rare = _short_lists(own, counts.value, min_percent).view(np.int64) if new else None
                 met.add(set_id)
                 rows.append((len(own), set_id, rare))
             frame = pd.DataFrame(rows, columns=["n_shingles", "set_id", "rarest"])
@@ -104,25 +105,27 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def _similar_size(a: str, b: str) -> Column:
-    return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
+def _similar_size(a: str, b: str, min_percent: int) -> Column:
+    return 100 * F.least(a, b) >= min_percent * F.greatest(a, b)
 
 
-def _linked(a: np.ndarray, b: np.ndarray, probed: np.ndarray, shared: int) -> bool:
+def _linked(a: np.ndarray, b: np.ndarray, probed: np.ndarray, shared: int, min_percent: int) -> bool:
     """Whether ``a`` and ``b`` are similar: ``shared`` shingles are known, those in
     ``probed`` are looked up in ``b`` by binary search."""
     places = np.minimum(np.searchsorted(b, probed), len(b) - 1)
     shared += int((b[places] == probed).sum())
-    return 100 * shared >= MIN_PERCENT * (len(a) + len(b) - shared)
+    return 100 * shared >= min_percent * (len(a) + len(b) - shared)
 
 
-def divide_skip_links(sets: list[np.ndarray], sides: np.ndarray | None = None) -> list[tuple[int, int]]:
+def divide_skip_links(
+    sets: list[np.ndarray], min_percent: int, sides: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Links that join the components of ``sets`` (sorted arrays).
 
     With ``sides`` only sets of different sides are compared.
     """
     if len(sets) == 2:
-        return [(0, 1)] if _linked(sets[0], sets[1], sets[0], 0) else []
+        return [(0, 1)] if _linked(sets[0], sets[1], sets[0], 0, min_percent) else []
     lengths = np.array([len(x) for x in sets])
     owners = np.repeat(np.arange(len(sets)), lengths)
     every = np.concatenate(sets)
@@ -140,7 +143,7 @@ def divide_skip_links(sets: list[np.ndarray], sides: np.ndarray | None = None) -
     for query, own in enumerate(sets):
         starts, ends = np.searchsorted(every, own), np.searchsorted(every, own, "right")
         by_length = np.argsort(ends - starts, kind="stable")
-        needed = -(-MIN_PERCENT * len(own) // 100)
+        needed = -(-min_percent * len(own) // 100)
         # All but needed - 1 lists are short: an answer is in one of them at least.
         short, long = by_length[:len(own) - needed + 1 + len(own) // 50], by_length[len(own) - needed + 1 + len(own) // 50:]
         merged = np.bincount(np.concatenate([owners[starts[i]:ends[i]] for i in short]), minlength=len(sets))
@@ -150,13 +153,13 @@ def divide_skip_links(sets: list[np.ndarray], sides: np.ndarray | None = None) -
         for other in np.flatnonzero(merged >= least):
             if sides is not None and sides[other] == sides[query] or top(other) == top(query):
                 continue
-            if _linked(own, sets[other], probed, int(merged[other])):
+            if _linked(own, sets[other], probed, int(merged[other]), min_percent):
                 parent[top(other)] = top(query)
                 links.append((int(other), query))
     return links
 
 
-def _with_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _with_shingles(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """``wanted`` (set_id, text_key, more) with the set's ``shingles``, read again
     from the texts; no text is shuffled."""
     among = docs.sparkSession.sparkContext.broadcast(HashFilter(wanted, "text_key"))
@@ -166,15 +169,15 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             rows = batch.iloc[among.value(batch["text_key"].to_numpy(np.int64).view(np.uint64))]
             rows = rows.drop_duplicates("text_key")
-            sets = pd.Series([shingles(x).view(np.int64) for x in hasher.hashes(rows["text"])], rows.index, object)
-            yield rows[["text_key"]].assign(shingles=sets)
+            sets = [shingles(x, shingle_words).view(np.int64) for x in hasher.hashes(rows["text"])]
+            yield rows[["text_key"]].assign(shingles=pd.Series(sets, rows.index, object))
 
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
     found = keyed.mapInPandas(whole, "text_key long, shingles array<long>")
     return found.join(wanted, "text_key").dropDuplicates(["set_id"]).drop("text_key")
 
 
-def _group_links(members: DataFrame) -> DataFrame:
+def _group_links(members: DataFrame, min_percent: int) -> DataFrame:
     """Links inside each group of ``members`` (set_id, group_id, shingles).
 
     A large group is dealt into blocks of about BLOCK sets, and a task compares
@@ -193,19 +196,19 @@ def _group_links(members: DataFrame) -> DataFrame:
         sets = [np.asarray(x).view(np.uint64) for x in rows["shingles"]]
         sides = rows["block"].to_numpy() if rows["low"].iat[0] != rows["high"].iat[0] else None
         ids = rows["set_id"].to_numpy()
-        found = divide_skip_links(sets, sides) if len(sets) > 1 else []
+        found = divide_skip_links(sets, min_percent, sides) if len(sets) > 1 else []
         return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
 
     return dealt.groupBy("group_id", "low", "high").applyInPandas(compare, "a long, b long")
 
 
-def _pair_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _pair_links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([
-            _linked(a, b, a, 0) for a, b in zip(
+            _linked(a, b, a, 0, min_percent) for a, b in zip(
                 (np.asarray(x).view(np.uint64) for x in left), (np.asarray(x).view(np.uint64) for x in right)
             )
         ], dtype=bool)
@@ -215,15 +218,18 @@ def _pair_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
-    Rows link when their sets of four-word shingles have a Jaccard similarity of
-    0.85 or more; ``component_id`` is the smallest doc_id that links reach.  A
-    text without words (or null) links with nothing.  Repeated ids are rows of
-    their own; a null id can link others but names no component.
+    Rows link when their sets of ``shingle_words``-word shingles have a Jaccard
+    similarity of ``min_percent`` (50 to 100) or more; ``component_id`` is the
+    smallest doc_id that links reach.  A text without words (or null) links with
+    nothing.  Repeated ids are rows of their own; a null id can link others but
+    names no component.
     """
-    rows = stored(shingle_sets(docs), "shingle-sets")
+    rows = stored(shingle_sets(docs, shingle_words, min_percent), "shingle-sets")
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size")
     )
@@ -240,7 +246,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nearest = Window.partitionBy("set_id").orderBy(F.desc("met"), "hub")
     towards = (
         lists.where("set_id <> hub").groupBy("set_id", "size", "hub", "hub_size").agg(F.count("*").alias("met"))
-        .where(enough & _similar_size("size", "hub_size"))
+        .where(enough & _similar_size("size", "hub_size", min_percent))
         .withColumn("place", F.row_number().over(nearest)).where("place = 1").select("set_id", "hub")
     )
     groups = stored(connected_components(towards).toDF("set_id", "group_id"), "groups")
@@ -251,7 +257,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     a, b = grouped.alias("a"), grouped.alias("b")
     across = stored(
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
-               & (F.col("a.group_id") != F.col("b.group_id")) & _similar_size("a.size", "b.size"))
+               & (F.col("a.group_id") != F.col("b.group_id")) & _similar_size("a.size", "b.size", min_percent))
         .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"),
                  F.col("a.size").alias("size"), F.col("b.size").alias("hub_size"))
         .agg(F.count("*").alias("met")).where(enough).select("a", "b"),
@@ -261,8 +267,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     wanted = stored(
         sets.select("set_id", "text_key").join(wanted, "set_id").join(groups, "set_id", "left"), "wanted-sets"
     )
-    whole = stored(_with_shingles(docs, wanted), "whole-sets")
-    links = _group_links(whole.where("group_id is not null")).union(_pair_links(across, whole))
+    whole = stored(_with_shingles(docs, wanted, shingle_words), "whole-sets")
+    links = _group_links(whole.where("group_id is not null"), min_percent).union(_pair_links(across, whole, min_percent))
     found = connected_components(stored(links, "similar"))
 
     placed = sets.join(found, F.col("set_id") == F.col("node"), "left").select(

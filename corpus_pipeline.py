@@ -17,6 +17,9 @@ from channelscope.llm.storage import new_folder, read_table, stored
 
 # A text further than this from every language is in none of them.
 LEAST_LANGUAGE_SCORE = 0.2
+# Near copies share 80 percent or more of their five-word shingles.
+COPY_SHINGLE_WORDS = 5
+COPY_MIN_PERCENT = 80
 
 
 def _place() -> Column:
@@ -52,7 +55,8 @@ def classify_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    groups = shingle_join.similar_documents(docs.select(_place().alias("doc_id"), "text"))
+    placed = docs.select(_place().alias("doc_id"), "text")
+    groups = shingle_join.similar_documents(placed, COPY_SHINGLE_WORDS, COPY_MIN_PERCENT)
     copies = groups.where("doc_id <> component_id").withColumnRenamed("doc_id", "place")
     return _without(docs, copies, "copies")
 

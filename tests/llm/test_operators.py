@@ -18,6 +18,7 @@ import pytest
 import regex
 import tiktoken
 
+import corpus_pipeline
 from channelscope.llm import (
     byte_bpe, decontamination, html_text, language, license_scan, line_quality, quality_model, shingle_join,
     token_counts, warc,
@@ -113,15 +114,15 @@ def test_failing_lines_go_and_texts_that_lose_much_are_rejected(spark):
     assert (second.clean_text, second.kept) == ("", False)
 
 
-def brute_components(docs):
+def brute_components(docs, size=4, percent=85):
     def own(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
     sets, names = [own(t) for _, t in docs], list(range(len(docs)))
     for a in range(len(docs)):
         for b in range(a):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 names = [names[b] if x == names[a] else x for x in names]
     lowest = {n: min((i for (i, _), m in zip(docs, names) if m == n and i is not None), default=None) for n in names}
     return counted((i, len(s), lowest[n] if s else i) for (i, _), s, n in zip(docs, sets, names))
@@ -137,9 +138,18 @@ def test_components_equal_all_pairs(spark, odd, nothing):
         docs.append((i, " ".join(words)))
     table = spark.createDataFrame(docs, "doc_id long, text string")
     assert counted(shingle_join.similar_documents(table).collect()) == brute_components(docs)
+    assert counted(shingle_join.similar_documents(table, 5, 80).collect()) == brute_components(docs, 5, 80)
     assert shingle_join.similar_documents(nothing).count() == 0
 
 
+def test_corpus_drops_copies_with_a_fifth_appended(spark, tmp_path):
+    words = [f"w{i}" for i in range(120)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[:70] + words[:0:-1]))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 3}  # 1 and 2 share 96 of 116 shingles
+
+
 def test_blocks_of_a_group_give_the_same_components(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK", 7)
     test_components_equal_all_pairs(spark, None, spark.createDataFrame([], "doc_id long, text string"))
