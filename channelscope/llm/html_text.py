@@ -2,7 +2,8 @@
 
 Every container element of a page (a ``div``, list, table and so on) gets a hash
 of its whole subtree.  Spark counts the hashes per host; a subtree that recurs on
-many pages of a host belongs to the site's template, and its text is deleted.
+many different pages of a host, and on a good share of them, belongs to the site's
+template, and its text is deleted.  Copies of a page count as one page.
 Elements that declare what they are (menus, headers, footers, adverts, comments
 and the like) go as well, as their content may differ from page to page.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from channelscope.llm.storage import read_table, stored
 
 TEMPLATE_PAGES = 20
+TEMPLATE_SHARE = 0.1
 
 _CONTAINERS = frozenset("div section aside ul ol dl table form fieldset figure details dialog center".split())
 _PARTS = frozenset("article main".split())
@@ -129,12 +131,15 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
     return blocks, containers
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_text(
+    pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE
+) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``pages``.
 
-    A container subtree found on ``template_pages`` or more pages of a host is
-    deleted.  Pages without a host (null or odd URLs) share one.  Null or empty
-    html gives an empty text; repeated rows each give theirs.
+    A container subtree is deleted if ``template_pages`` or more pages of a host
+    hold it, and at least ``template_share`` of the host's pages; pages with the
+    same text blocks count once.  Pages without a host (null or odd URLs) share
+    one.  Null or empty html gives an empty text; repeated rows each give theirs.
     """
 
     @F.pandas_udf("blocks array<string>, containers array<struct<hash: long, first: int, after: int>>")
@@ -152,13 +157,17 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     parsed = stored(
         pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host.alias("host"),
                      parse("html").alias("parsed"))
-        .select("row", "page_id", "url", "host", "parsed.*"),
+        .select("row", "page_id", "url", "host", "parsed.*", F.xxhash64("parsed.blocks").alias("content")),
         "parsed-pages",
     )
     subtrees = parsed.select("row", "host", F.explode("containers").alias("c")).select("row", "host", "c.*")
+    sites = parsed.groupBy("host").agg(F.count_distinct("content").alias("site_pages"))
     templates = (
-        parsed.select("host", F.explode(F.array_distinct("containers.hash")).alias("hash"))
-        .groupBy("host", "hash").count().where(F.col("count") >= template_pages).drop("count")
+        parsed.select("host", "content", F.explode(F.array_distinct("containers.hash")).alias("hash"))
+        .groupBy("host", "hash").agg(F.count_distinct("content").alias("found"))
+        .where(F.col("found") >= template_pages)
+        .join(stored(sites.where(F.col("site_pages") >= template_pages), "sites"), "host")
+        .where(F.col("found") >= template_share * F.col("site_pages")).select("host", "hash")
     )
     cuts = stored(
         subtrees.join(stored(templates, "templates"), ["host", "hash"])

@@ -278,6 +278,18 @@ def test_page_text_without_site_template(spark):
     assert [texts[i] for i in (10, 11, 12, 13)] == ["", "", "We moved to a new office.", "In it."]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    def page(i, words):
+        return f"<body><nav>Menu {i}</nav><div><p>Made by us.</p></div><div><p>{words}</p></div>"
+
+    rows = [(i, "http://site.example/", page(i, "One text")) for i in range(30)]
+    rows += [(i, "http://site.example/", page(i, f"Text {i}")) for i in range(30, 60)]
+    # On 20 of 300 pages: too few of them for a template.
+    rows += [(i, "http://big.example/", page(i, f"Text {i}</p><ul><li>Quoted</ul><p>") if i < 120 else page(i, f"Text {i}")) for i in range(100, 400)]
+    texts = dict(html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert [texts[i] for i in (0, 29, 30, 100, 399)] == ["One text", "One text", "Text 30", "Text 100 Quoted", "Text 399"]
+
+
 def test_payload_digest(spark):
     found = spark.createDataFrame([("é",)], "x string").select(warc.base32_sha1("x")).first()[0]
     assert found == base64.b32encode(hashlib.sha1("é".encode()).digest()).decode()
