@@ -26,6 +26,8 @@ TEMPLATE_SHARE = 0.1
 
 _CONTAINERS = frozenset("div section aside ul ol dl table form fieldset figure details dialog center".split())
 _PARTS = frozenset("article main".split())
+# What these hold stays, whatever their class.
+_NEVER_NAMED = _PARTS | {"html", "body"}
 _BLOCKS = _CONTAINERS | _PARTS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre blockquote address hr br nav header footer body "
     "html head figcaption legend summary option thead tbody tfoot".split()
@@ -33,13 +35,22 @@ _BLOCKS = _CONTAINERS | _PARTS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that are never part of an article's text.
 _DROPPED = frozenset("head nav header footer aside form button dialog menu".split())
-# Names in class, id or role that say the same.
-_DROPPED_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"""
-    r"""cookies?|consent|contentinfo|footer|header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|"""
-    r"""related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?=[\s"'>_-]|$)""",
-    re.I,
-)
+# Names in class, id or role that say the same.  Only whole names count: a layout
+# "has-sidebar" holds the article beside the sidebar.
+_DROPPED_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
+    "consent contentinfo footer header menu nav navbar navigation newsletter notice popup promo related share sharing "
+    "sidebar social sponsored subscribe toolbar widget "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section "
+    "cookie-banner cookie-bar cookie-consent cookie-notice nav-bar nav-links nav-menu newsletter-form newsletter-signup "
+    "post-comments post-navigation related-articles related-links related-posts share-bar share-buttons share-links "
+    "sidebar-left sidebar-right social-links social-media social-share widget-area".split()
+) | {
+    f"{place}-{name}"
+    for place in ("site", "global", "main", "primary", "secondary", "top", "bottom", "left", "right")
+    for name in ("banner", "footer", "header", "menu", "nav", "navbar", "navigation", "sidebar", "toolbar")
+}
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|select|object|title)\b.*?(?:</\1\s*>|\Z)"
@@ -52,11 +63,24 @@ _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"
                  "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
+def _named_as_dropped(attributes: str) -> bool:
+    """Whether a class, the id or the role is one of the dropped names."""
+    return any(
+        word in _DROPPED_NAMES
+        for name, *values in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")
+        for word in "".join(values).lower().replace("_", "-").split()
+    )
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "first", "parts")
+    """An open element: ``dropped`` ones are skipped, ``named`` ones are taken back
+    when they end, unless they hold an article (``has_part``)."""
+
+    __slots__ = ("tag", "dropped", "named", "has_part", "first", "first_container", "parts")
 
-    def __init__(self, tag: str, dropped: bool, first: int):
-        self.tag, self.dropped, self.first = tag, dropped, first
+    def __init__(self, tag: str, dropped: bool, named: bool, first: int, first_container: int):
+        self.tag, self.dropped, self.named, self.has_part = tag, dropped, named, tag in _PARTS and not dropped
+        self.first, self.first_container = first, first_container
         self.parts: list[str] = [tag]
 
 
@@ -65,14 +89,15 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
     block after the last).
 
     If the page has an ``article`` or ``main``, only blocks inside one count.
-    Unclosed elements end with the element around them or with the page.
+    Unclosed elements end with the element around them or with the page.  An
+    element that holds an ``article`` or ``main`` is never dropped for its name.
     """
     page = page or ""
     blocks: list[str] = []
     containers: list[tuple[int, int, int]] = []
     inside: list[bool] = []
     text: list[str] = []
-    root = _Element("", False, 0)
+    root = _Element("", False, False, 0, 0)
     opened = [root]
     parts_open = 0
 
@@ -86,6 +111,10 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
 
     def close(element: _Element) -> None:
         nonlocal parts_open
+        if element.named and not element.has_part:
+            del blocks[element.first:], inside[element.first:], containers[element.first_container:]
+            del element.parts[1:]
+        opened[-1].has_part |= element.has_part and not element.dropped
         digest = xxhash.xxh3_64_intdigest("\0".join(element.parts).encode("utf-8", "surrogatepass"))
         opened[-1].parts.append(str(digest))
         if element.tag in _CONTAINERS and len(blocks) > element.first:
@@ -94,7 +123,7 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
 
     def close_to(depth: int) -> None:
         while len(opened) > depth:
-            end_block() if opened[-1].tag in _BLOCKS or opened[-1].dropped else None
+            end_block() if opened[-1].tag in _BLOCKS or opened[-1].dropped or opened[-1].named else None
             close(opened.pop())
 
     at = 0
@@ -117,10 +146,11 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
         elif tag not in _VOID:
             if opened[-1].tag in _SELF_CLOSING.get(tag, ()):
                 close_to(len(opened) - 1)
-            dropped = opened[-1].dropped or tag in _DROPPED or bool(token[4] and _DROPPED_NAMES.search(token[4]))
-            if dropped:
+            dropped = (opened[-1].dropped or tag in _DROPPED) and tag not in ("html", "body")
+            named = not dropped and tag not in _NEVER_NAMED and bool(token[4]) and _named_as_dropped(token[4])
+            if dropped or named:
                 end_block()
-            opened.append(_Element(tag, dropped and tag not in ("html", "body"), len(blocks)))
+            opened.append(_Element(tag, dropped, named, len(blocks), len(containers)))
             parts_open += tag in _PARTS
     if not opened[-1].dropped:
         text.append(page[at:])

@@ -278,6 +278,19 @@ def test_page_text_without_site_template(spark):
     assert [texts[i] for i in (10, 11, 12, 13)] == ["", "", "We moved to a new office.", "In it."]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="layout has-sidebar"><p>Text</div>', "Text"),
+    ('<main class="with-sidebar"><p>Text</main>', "Text"),
+    ('<article class="post tag-social social"><p>Text</article>', "Text"),
+    ('<div class="sidebar"><ul><li>Out</ul><div id=x><article><p>Text</article></div></div>', "Text"),
+    ('<p>Text<div title="class=x" class="wide Site_Footer"><ul><li>Out</ul>Out</div><b id=menu>Out</b>', "Text"),
+    ('<p>Text <span class=ad>Out</span>goes on<div role="navigation">Out', "Text goes on"),
+    ('<p>Text<div class="related"><aside><article>Out</article></aside></div>', "Text"),
+])
+def test_only_whole_names_drop_an_element(page, text):
+    assert " ".join(x for x in html_text.page_blocks(page)[0] if x) == text
+
+
 def test_copies_of_a_page_are_no_template(spark):
     def page(i, words):
         return f"<body><nav>Menu {i}</nav><div><p>Made by us.</p></div><div><p>{words}</p></div>"
