@@ -32,18 +32,66 @@ PHRASES = {
     "reserved": "all rights reserved",
 }
 
-# Notices and grants that name one license.
+_AS_IS = "{as is|“as is”|‘as is’}"
+_MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files [[the {software|“software”|‘software’}]] to deal in the software without restriction "
+    "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+    "copies of the software and to permit persons to whom the software is furnished to do so subject to the "
+    "following conditions the above copyright notice and this permission notice [[including the next paragraph]] "
+    "shall be included in all copies or substantial portions of the software "
+    f"the software is provided {_AS_IS} without warranty of any kind express or implied including but not limited to "
+    "the warranties of merchantability fitness for a particular purpose and {noninfringement|non infringement} "
+    "in no event shall {1-20} be liable for any claim damages or other liability whether in an action of contract "
+    "tort or otherwise arising from out of or in connection with the software or the use or other dealings in the "
+    "software"
+)
+# The conditions of the BSD licenses are numbered, lettered or only marked.
+_BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met "
+    "[[{1|a|i}]] redistributions of source code must retain the above copyright notice this list of conditions and "
+    "the following disclaimer "
+    "[[{2|b|ii}]] redistributions in binary form must reproduce the above copyright notice this list of conditions "
+    "and the following disclaimer in the documentation and or other materials provided with the distribution "
+)
+_BSD_ADVERTS = (
+    "[[{3|c|iii}]] all advertising materials mentioning features or use of this software must display the following "
+    "{acknowledgement|acknowledgment} this product includes software developed by {1-30} "
+)
+_BSD_NAMES = (
+    "[[{3|4|c|d|iii|iv}]] neither the {name|names} of {1-20} nor the names of {its|their|any|other} contributors may "
+    "be used to endorse or promote products derived from this software without specific prior written permission "
+)
+_BSD_AUTHOR = (
+    "[[{3|c|iii}]] the name of {1-20} may not be used to endorse or promote products derived from this software "
+    "without specific prior written permission "
+)
+_BSD_END = (
+    f"this software is provided by {{1-20}} {_AS_IS} and any express or implied warranties including but not limited "
+    "to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event "
+    "shall {1-20} be liable for any direct indirect incidental special exemplary or consequential damages including "
+    "but not limited to procurement of substitute goods or services loss of use data or profits or business "
+    "interruption however caused and on any theory of liability whether in contract strict liability or tort "
+    "including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+    "possibility of such damage"
+)
+_GPL = (
+    "{licensed under|redistribute it and or modify it under} [[the terms of]] the [[gnu]] general public license "
+    "[[as published by the free software foundation]] [[either]] version "
+)
+
+# Notices that name one license, and whole license texts.
 TEMPLATES = {
     "apache-2.0": "licensed under [[the terms of]] the apache license [[version]] 2.0",
     "mit": "{released|licensed|distributed|available} under [[the terms of]] the mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this "
-                "software and associated documentation files {0-6} to deal in the software without restriction",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are "
-                "permitted provided that the following conditions are met",
-    "gpl-3.0": "licensed under [[the terms of]] the [[gnu]] general public license [[as published by the "
-               "free software foundation]] [[either]] version 3",
-    "gpl-2.0": "licensed under [[the terms of]] the [[gnu]] general public license [[as published by the "
-               "free software foundation]] [[either]] version 2",
+    "mit-text": _MIT,
+    "bsd-2-clause-text": _BSD_START + _BSD_END,
+    "bsd-3-clause-text": _BSD_START + _BSD_NAMES + _BSD_END,
+    "bsd-3-clause-author-text": _BSD_START + _BSD_AUTHOR + _BSD_END,
+    "bsd-4-clause-text": _BSD_START + _BSD_ADVERTS + _BSD_NAMES + _BSD_END,
+    "gpl-3.0": _GPL + "3",
+    "gpl-2.0": _GPL + "2",
     "cc-by-4.0": "licensed under [[a]] {cc by|creative commons attribution} [[international]] 4.0",
     "cc-by-sa-4.0": "licensed under [[a]] {cc by sa|creative commons attribution sharealike} 4.0",
     "cc-by-nc-4.0": "licensed under [[a]] {cc by nc|creative commons attribution noncommercial} 4.0",

@@ -195,6 +195,75 @@ def test_license_automata(spark, odd):
     assert license_scan.scan_licenses(odd).where("size(places) > 0").count() == 0
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+BSD_START = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_ADVERTS = """3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software
+   developed by the organization.
+"""
+BSD_NAMES = """* Neither the name of the copyright holder nor the names of its contributors
+  may be used to endorse or promote products derived from this software without
+  specific prior written permission.
+"""
+BSD_AUTHOR = """3. The name of the author may not be used to endorse or promote products derived
+   from this software without specific prior written permission.
+"""
+BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS “AS IS”
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GPL_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU General Public License as published by the Free Software
+Foundation, either version 3 of the License, or (at your option) any later version."""
+
+
+# The changed words are made up for the test.
+@pytest.mark.parametrize("text, labels, changed", [
+    (MIT_TEXT, {"mit-text"}, ("shall be included", "may be included")),
+    (BSD_START + BSD_END, {"bsd-2-clause-text"}, ("must retain", "should retain")),
+    (BSD_START + BSD_NAMES + BSD_END, {"bsd-3-clause-text"}, ("specific prior", "any prior")),
+    (BSD_START + BSD_AUTHOR + BSD_END, {"bsd-3-clause-author-text"}, ("may not be", "may be")),
+    (BSD_START + BSD_ADVERTS + BSD_NAMES + BSD_END, {"bsd-4-clause-text"}, ("must\n   display", "may display")),
+    (GPL_NOTICE, {"gpl", "gpl-3.0"}, ("Public", "Private")),
+    (GPL_NOTICE.replace("version 3", "version 2"), {"gpl", "gpl-2.0"}, ("Public", "Private")),
+])
+def test_license_texts_are_matched_whole(text, labels, changed):
+    scanner = license_scan.LicenseScanner(license_scan.PHRASES, license_scan.TEMPLATES)
+    assert {label for _, label in scanner.scan(f"Before it. {text} After it.")[1]} == labels
+    assert changed[0] in text and scanner.scan(text.replace(*changed))[1] == []
+
+
 def test_token_counts_equal_plain_dynamic_programming():
     ranks = {bytes([b]): b for b in range(256)} | {w: 256 + i for i, w in enumerate([b"ab", b"abc", b"bc", b"cab", b"aa", b"aaa"])}
     costs = token_counts.unigram_costs(ranks)
