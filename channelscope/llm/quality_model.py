@@ -55,7 +55,8 @@ def text_statistics(text: str | None) -> list[float]:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with the text's statistics in the column ``stats``."""
+    """``docs`` with the text's statistics in the column ``stats``, which replaces
+    any column of that name."""
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
@@ -81,17 +82,19 @@ def _summed(rows: DataFrame, width: int, share: Callable[[np.ndarray, np.ndarray
 
 def pooled(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Isotonic regression: the non-decreasing means nearest to totals / counts,
-    by pooling neighbours that are out of order.  Empty bins join the bin before."""
+    by pooling neighbours that are out of order.  Empty bins lie on the line between
+    the bins around them; without any count all are 0.5."""
+    filled = np.flatnonzero(counts)
+    if not len(filled):
+        return np.full(len(counts), 0.5)
     blocks: list[list[float]] = []
-    for total, count in zip(totals, counts):
+    for total, count in zip(totals[filled], counts[filled]):
         blocks.append([total, count, 1])
-        while len(blocks) > 1 and (
-            not blocks[-1][1] or not blocks[-2][1]
-            or blocks[-2][0] / blocks[-2][1] >= blocks[-1][0] / blocks[-1][1]
-        ):
+        while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] >= blocks[-1][0] / blocks[-1][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
-    return np.concatenate([np.full(int(width), total / count if count else 0.5) for total, count, width in blocks])
+    levels = np.concatenate([np.full(int(width), total / count) for total, count, width in blocks])
+    return np.interp(np.arange(len(counts)), filled, levels)
 
 
 @dataclass
