@@ -10,7 +10,6 @@ of it.  All arithmetic is on whole numbers.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -29,8 +28,9 @@ TOP_TERMS = 10
 SCALE = 1_000_000_000
 ADDED = 2
 
-_TERMS = re.compile("[^\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
-_SMALL = {x: x + 32 for x in range(ord("A"), ord("Z") + 1)}
+# Terms are runs of ASCII letters and of all that lies beyond ASCII: this table makes
+# A to Z small and everything else blank.
+_BYTES = bytes(ord(chr(x).lower()) if chr(x).isalpha() else 0x20 for x in range(128)) + bytes(range(128, 256))
 _SLICE_TERMS = 1 << 16
 _TERMS_AT_ONCE = 300_000
 
@@ -44,21 +44,23 @@ def term_counts(docs: DataFrame) -> DataFrame:
         uses: dict[tuple, Counter] = defaultdict(Counter)
         holders: dict[tuple, Counter] = defaultdict(Counter)
 
-        def counted() -> pd.DataFrame:
-            rows = [(*group, term, uses[group][term], n) for group, terms in holders.items() for term, n in terms.items()]
+        def counted() -> Iterator[pd.DataFrame]:
+            for (lang, source), terms in holders.items():
+                yield pd.DataFrame({
+                    "lang": lang, "source": source, "term": [term and term.decode() for term in terms],
+                    "n": list(map(uses[lang, source].__getitem__, terms)), "docs": list(terms.values()),
+                })
             uses.clear()
             holders.clear()
-            return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
 
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                own = Counter(_TERMS.findall(text.translate(_SMALL)))
-                uses[lang, source].update(own)
-                holders[lang, source].update(own.keys())
-                holders[lang, source][None] += 1
+                terms = text.encode("utf-8", "replace").translate(_BYTES).split()
+                uses[lang, source].update(terms)
+                holders[lang, source].update({None, *terms})
             if sum(map(len, holders.values())) > _TERMS_AT_ONCE:
-                yield counted()
-        yield counted()
+                yield from counted()
+        yield from counted()
 
     filled = docs.select(*[F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in ("lang", "source", "text")])
     parts = filled.mapInPandas(count, "lang string, source string, term string, n long, docs long")
