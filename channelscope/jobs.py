@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.operators import aggregates, approx, cleaning, growth, quality, rankings, trends, values
-from channelscope.plans import ingest, report, runs, warehouse
+from channelscope.plans import ingest, report, roles, runs, warehouse
 from channelscope.session import job_output_dir
 from channelscope.sources import csv_io, headers
 from channelscope.sources.exports import Exports
@@ -255,8 +255,8 @@ def conform_fuzzy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_roles(spark: SparkSession, root: str) -> DataFrame:
-    """Audit of the thirteen analysis roles over current files."""
-    return headers.conform_roles(_exports(spark, root))
+    """Write the conformed datasets and return the audit of their thirteen roles."""
+    return roles.write_conformed(_exports(spark, root), job_output_dir(spark, "conform_roles", root))
 
 
 def header_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +323,7 @@ def quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
     their own table; the passing lines are written beside it, unchanged."""
     path = job_output_dir(spark, "quarantine_lines", root)
     quality.write_checked_lines(_exports(spark, root), path)
-    return spark.read.parquet(f"{path}/quarantined")
+    return quality.written_quarantine(spark, path)
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -396,13 +396,29 @@ def warehouse_merge(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.warehouse_merge(_exports(spark, root))
 
 
-def warehouse_sql(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, then list its tables with row counts by SQL."""
+# Channels whose traffic comes from few sources, as an example of a caller's query.
+FEW_SOURCES = """
+    SELECT channel_id, count(DISTINCT traffic_source) AS sources, sum(views) AS views
+    FROM traffic GROUP BY channel_id HAVING count(DISTINCT traffic_source) <= :most
+"""
+
+
+def warehouse_sql(
+    spark: SparkSession, root: str, query: str = FEW_SOURCES, values: dict | None = None
+) -> DataFrame:
+    """Build the warehouse and run ``query`` over it with ``values`` for its named
+    parameters.  Per row of the result: ``part`` (``result``) and the row as JSON;
+    further rows (part ``table``) list the tables that queries can name."""
     database, location = _warehouse_db(spark, root, "warehouse_sql")
     warehouse.warehouse_build(_exports(spark, root), spark, database, location)
-    listed = warehouse.list_tables(spark, database).select(F.col("tableName").alias("table_name"))
-    counts = warehouse.table_counts(spark, database)
-    return listed.join(counts, "table_name", "left")
+    if values is None and query == FEW_SOURCES:
+        values = {"most": 3}
+    found = warehouse.warehouse_sql(spark, database, query, values)
+    result = found.select(F.lit("result").alias("part"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+    tables = warehouse.list_tables(spark, database).select(
+        F.lit("table").alias("part"), F.to_json(F.struct(F.col("tableName").alias("table_name"))).alias("row")
+    )
+    return result.union(tables)
 
 
 def sql_report(spark: SparkSession, root: str) -> DataFrame:

@@ -98,7 +98,8 @@ def table_counts(spark: SparkSession, database: str) -> DataFrame:
 
 def table_reload(spark: SparkSession, database: str, location: str, processed: dict[str, DataFrame]) -> DataFrame:
     """Create the five typed tables when absent, then replace their contents
-    with the processed datasets, loaded by column name.
+    with the processed datasets, loaded by column name.  Existing tables keep
+    their definition, properties included.
 
     ``processed`` maps each report to a DataFrame whose columns include the
     table's declared columns, in any order.
@@ -107,9 +108,8 @@ def table_reload(spark: SparkSession, database: str, location: str, processed: d
     for report in REPORTS:
         table = TABLE_NAMES[report]
         name = f"`{database}`.`{table}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
-            f"CREATE TABLE {name} ({TABLE_SCHEMAS[report]}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_SCHEMAS[report]}) USING parquet "
             f"LOCATION '{location}/{table}'"
         )
         columns = spark.table(name).columns
@@ -119,13 +119,16 @@ def table_reload(spark: SparkSession, database: str, location: str, processed: d
     return table_counts(spark, database)
 
 
-def warehouse_sql(spark: SparkSession, database: str, query: str) -> DataFrame:
-    """Run a caller's SQL with ``database`` as the current namespace; the
-    session's own namespace is the same afterwards."""
+def warehouse_sql(spark: SparkSession, database: str, query: str, values: dict | None = None) -> DataFrame:
+    """Run a caller's SQL over the tables of ``database``, named as they are there.
+
+    ``values`` fill the query's named parameters (``:name``), so that texts from
+    outside never become SQL.  The session's own database is the same afterwards.
+    """
     before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
     try:
-        return spark.sql(query)
+        return spark.sql(query, args=values)
     finally:
         spark.catalog.setCurrentDatabase(before)
 
@@ -170,9 +173,8 @@ SAVED_QUERIES = {
 def sql_report(spark: SparkSession, database: str) -> DataFrame:
     """Run the five saved analysis queries over the warehouse in ``database``
     and stack their rows: ``query, channel_id, rank, label, value``."""
-    spark.sql(f"USE `{database}`")
     frames = [
-        spark.sql(text).select(F.lit(name).alias("query"), "channel_id",
+        warehouse_sql(spark, database, text).select(F.lit(name).alias("query"), "channel_id",
                                F.col("rank").cast("int").alias("rank"), "label", "value")
         for name, text in SAVED_QUERIES.items()
     ]

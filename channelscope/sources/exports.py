@@ -10,9 +10,8 @@ folder counts.  This module turns the file metadata into:
 * the current lines of a report (lines of those files), and
 * the data lines: current lines whose date reads under the file's format.
 
-All of it is expressed as aggregations and joins.  The per-file tables (one
-row per current file) are joined to the large line tables by broadcast when
-a row count shows them small, and by a shuffle join otherwise.
+All of it is expressed as aggregations and joins; adaptive execution broadcasts
+the per-file tables (one row per current file) where they measure small.
 """
 
 from __future__ import annotations
@@ -116,14 +115,6 @@ def current_files(export_files: DataFrame) -> DataFrame:
     return chosen_folders(export_files).drop("candidates").join(latest, "folder")
 
 
-def _date_candidates(date_text: Column) -> dict[str, Column]:
-    return {
-        "_iso": iso_date(date_text, stripped=True),
-        "_mdy": mdy_date(date_text, stripped=True),
-        "_mon": month_name_date(date_text, stripped=True),
-    }
-
-
 def file_date_formats(lines: DataFrame) -> DataFrame:
     """The date format each file settles on: ``file_id, format, parsed, rejected``.
 
@@ -132,18 +123,15 @@ def file_date_formats(lines: DataFrame) -> DataFrame:
     file, never per line.  ``parsed``/``rejected`` count the file's lines with
     and without a date reading under that format.
 
-    Lines are first reduced to distinct (file, date text) pairs with their
-    line counts -- a map-side-combining aggregate, since a file repeats each
-    day on many lines -- so the three parsers run once per pair, not per line.
+    A text is parsed only in the format whose separator it has, and the counts
+    combine before the shuffle, which carries a row per file.
     """
-    pairs = lines.groupBy("file_id", strip_space("date").alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
-    cand = pairs.select("file_id", "_n", *[c.alias(n) for n, c in _date_candidates(F.col("_t")).items()])
-    weight = F.col("_n")
-    stats = cand.groupBy("file_id").agg(
-        F.sum(weight).alias("lines"),
-        F.sum(F.when(F.col("_iso").isNotNull(), weight).otherwise(0)).alias("n_iso"),
-        F.sum(F.when(F.col("_mdy").isNotNull(), weight).otherwise(0)).alias("n_mdy"),
-        F.sum(F.when(F.col("_mon").isNotNull(), weight).otherwise(0)).alias("n_mon"),
+    text = strip_space("date")
+    stats = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(text.contains("-"), iso_date(text, stripped=True))).alias("n_iso"),
+        F.count(F.when(text.contains("/"), mdy_date(text, stripped=True))).alias("n_mdy"),
+        F.count(F.when(text.contains(","), month_name_date(text, stripped=True))).alias("n_mon"),
     )
     fmt = (
         F.when(F.col("n_iso") > 0, F.lit(ISO_FORMAT))

@@ -8,7 +8,7 @@ data line of every file, values as text.  ``channels`` lists the channels.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Mapping
+from typing import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,7 @@ SCHEMAS = {
     "channels": "channel_id bigint, handle string, title string, country string, created_at timestamp",
     "export_files": "file_id bigint, channel_id bigint, folder string, file_name string, "
                     "modified_at timestamp, size_bytes bigint, header string",
+    "file_columns": "file_id bigint, loaded_into array<string>",
     "content_lines": _LINE_KEYS + ", content string, video_title string, video_publish_time string, "
                      "duration string, views_from_playlist string, likes string",
     "traffic_lines": _LINE_KEYS + ", traffic_source string, views string",
@@ -73,6 +74,16 @@ class _LazyTables(Mapping):
         return len(LINE_TABLES)
 
 
+def _optional(read: Callable[[str], DataFrame], name: str) -> DataFrame | None:
+    """The table, or None if there is none of that name."""
+    try:
+        return read(name)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class ExportTables:
     """Lazy DataFrames over the raw tables."""
@@ -80,6 +91,8 @@ class ExportTables:
     export_files: DataFrame
     lines: Mapping[str, DataFrame]
     channels: DataFrame | None = None
+    # For each name of a file's header, the line-table column with its values.
+    file_columns: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "ExportTables":
@@ -94,6 +107,7 @@ class ExportTables:
             export_files=table("export_files"),
             lines=_LazyTables(table),
             channels=table("channels"),
+            file_columns=_optional(table, "file_columns"),
         )
 
     @classmethod
@@ -103,17 +117,14 @@ class ExportTables:
         root = root.rstrip("/")
 
         def table(name: str) -> DataFrame:
-            try:
-                return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
-            except AnalysisException as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                    raise
-                return spark.createDataFrame([], SCHEMAS[name])
+            found = _optional(lambda x: spark.read.schema(SCHEMAS[x]).parquet(f"{root}/{x}.parquet"), name)
+            return spark.createDataFrame([], SCHEMAS[name]) if found is None else found
 
         return cls(
             export_files=table("export_files"),
             lines=_LazyTables(table),
             channels=table("channels"),
+            file_columns=table("file_columns"),
         )
 
     def line_table(self, report: str) -> DataFrame:

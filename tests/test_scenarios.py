@@ -199,8 +199,11 @@ def test_quarantine_and_late_lines(spark, tmp_path):
     assert rows(quality.quarantine_lines(ex), "line_no", "reason") == [(1, "bad_measure"), (2, "bad_date")]
     assert rows(quality.late_lines(ex), "line_no", "date") == [(3, D(2025, 5, 1))]
     quality.write_checked_lines(ex, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/quarantined").count() == 2
-    passed, table = spark.read.parquet(f"{tmp_path}/passed/traffic"), ex.tables.line_table("traffic")
+    written = quality.written_quarantine(spark, str(tmp_path))
+    assert rows(written, "report", "file_id", "line_no", "reason") == rows(
+        quality.quarantine_lines(ex), "report", "file_id", "line_no", "reason")
+    passed = spark.read.parquet(f"{tmp_path}/traffic").where("passed = 'true'").drop("passed", "reason")
+    table = ex.tables.line_table("traffic")
     assert passed.columns == table.columns
     assert rows(passed, *table.columns) == rows(table.where("line_no > 2"), *table.columns)
 
