@@ -27,21 +27,25 @@ TEMPLATE_SHARE = 0.1
 _CONTAINERS = frozenset("div section aside ul ol dl table form fieldset figure details dialog center".split())
 _PARTS = frozenset("article main".split())
 # What these hold stays, whatever their class.
-_NEVER_NAMED = _PARTS | {"html", "body"}
+_NEVER_NAMED = frozenset("main html body".split())
+# A form around any of these holds the whole page, not just fields.
+_PAGE_STRUCTURE = frozenset("header footer nav h1".split())
+# All other start tags end a head that wasn't closed.
+_HEAD_TAGS = frozenset("head base basefont bgsound link meta".split())
 _BLOCKS = _CONTAINERS | _PARTS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre blockquote address hr br nav header footer body "
     "html head figcaption legend summary option thead tbody tfoot".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that are never part of an article's text.
-_DROPPED = frozenset("head nav header footer aside form button dialog menu".split())
+_DROPPED = frozenset("head nav header footer aside button dialog menu".split())
 # Names in class, id or role that say the same.  Only whole names count: a layout
 # "has-sidebar" holds the article beside the sidebar.
 _DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "consent contentinfo footer header menu nav navbar navigation newsletter notice popup promo related share sharing "
     "sidebar social sponsored subscribe toolbar widget "
-    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper comment-body comment-content comment-form comment-list comments-area comments-section "
     "cookie-banner cookie-bar cookie-consent cookie-notice nav-bar nav-links nav-menu newsletter-form newsletter-signup "
     "post-comments post-navigation related-articles related-links related-posts share-bar share-buttons share-links "
     "sidebar-left sidebar-right social-links social-media social-share widget-area".split()
@@ -74,12 +78,14 @@ def _named_as_dropped(attributes: str) -> bool:
 
 class _Element:
     """An open element: ``dropped`` ones are skipped, ``named`` ones are taken back
-    when they end, unless they hold an article (``has_part``)."""
+    when they end, unless they hold an article (``has_part``) or the whole page
+    (``is_page``)."""
 
-    __slots__ = ("tag", "dropped", "named", "has_part", "first", "first_container", "parts")
+    __slots__ = ("tag", "dropped", "named", "has_part", "is_page", "first", "first_container", "parts")
 
     def __init__(self, tag: str, dropped: bool, named: bool, first: int, first_container: int):
         self.tag, self.dropped, self.named, self.has_part = tag, dropped, named, tag in _PARTS and not dropped
+        self.is_page = False
         self.first, self.first_container = first, first_container
         self.parts: list[str] = [tag]
 
@@ -90,7 +96,8 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
 
     If the page has an ``article`` or ``main``, only blocks inside one count.
     Unclosed elements end with the element around them or with the page.  An
-    element that holds an ``article`` or ``main`` is never dropped for its name.
+    element that holds an ``article`` or ``main`` is dropped for its name only if the
+    page has an article outside such elements: comments and teasers are articles too.
     """
     page = page or ""
     blocks: list[str] = []
@@ -100,6 +107,8 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
     root = _Element("", False, False, 0, 0)
     opened = [root]
     parts_open = 0
+    # Named elements with an article, as (first block, block after the last).
+    doubtful: list[tuple[int, int]] = []
 
     def end_block() -> None:
         if text:
@@ -111,7 +120,10 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
 
     def close(element: _Element) -> None:
         nonlocal parts_open
-        if element.named and not element.has_part:
+        if element.named and (element.has_part or element.is_page):
+            doubtful.append((element.first, len(blocks)))
+        elif element.named:
+            doubtful[:] = [x for x in doubtful if x[1] <= element.first]
             del blocks[element.first:], inside[element.first:], containers[element.first_container:]
             del element.parts[1:]
         opened[-1].has_part |= element.has_part and not element.dropped
@@ -130,6 +142,8 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
     for token in _TOKEN.finditer(page):
         words = page[at:token.start()]
         at = token.end()
+        if opened[-1].tag == "head" and words.strip():
+            close_to(len(opened) - 1)
         if words and not opened[-1].dropped:
             text.append(words)
             opened[-1].parts.append(words)
@@ -137,6 +151,8 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
         if not tag:
             continue
         tag = tag.lower()
+        if opened[-1].tag == "head" and not token[2] and tag not in _HEAD_TAGS:
+            close_to(len(opened) - 1)
         if tag in _BLOCKS and not opened[-1].dropped:
             end_block()
         if token[2]:
@@ -147,17 +163,24 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[int, int, int]]
             if opened[-1].tag in _SELF_CLOSING.get(tag, ()):
                 close_to(len(opened) - 1)
             dropped = (opened[-1].dropped or tag in _DROPPED) and tag not in ("html", "body")
-            named = not dropped and tag not in _NEVER_NAMED and bool(token[4]) and _named_as_dropped(token[4])
+            named = not dropped and tag not in _NEVER_NAMED and (tag == "form" or _named_as_dropped(token[4]))
+            if tag in _PAGE_STRUCTURE:
+                for form in opened:
+                    form.is_page |= form.tag == "form"
             if dropped or named:
                 end_block()
             opened.append(_Element(tag, dropped, named, len(blocks), len(containers)))
             parts_open += tag in _PARTS
-    if not opened[-1].dropped:
+    if not opened[-1].dropped or opened[-1].tag == "head":
         text.append(page[at:])
     close_to(1)
     end_block()
     if any(inside):
         blocks = [x if kept else "" for x, kept in zip(blocks, inside)]
+        sure = blocks.copy()
+        for first, after in doubtful:
+            sure[first:after] = [""] * (after - first)
+        blocks = sure if any(sure) else blocks
     return blocks, containers
 
 

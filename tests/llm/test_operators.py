@@ -355,6 +355,15 @@ def test_page_text_without_site_template(spark):
     ('<p>Text<div title="class=x" class="wide Site_Footer"><ul><li>Out</ul>Out</div><b id=menu>Out</b>', "Text"),
     ('<p>Text <span class=ad>Out</span>goes on<div role="navigation">Out', "Text goes on"),
     ('<p>Text<div class="related"><aside><article>Out</article></aside></div>', "Text"),
+    ('<article><p>Text</p><ol class="comment-list"><li><article class="comment-body">Out</article></ol></article>', "Text"),
+    ('<main><p>Text</main><div id=comments><article>Out, and at length</article></div>', "Text"),
+    ('<article>Text</article><article class="comment">Out</article><section class="related-posts"><article>Out</article></section>', "Text"),
+    ('<form id=page><header>Out</header><div><p>Text</p><form>Out</form></div></form>', "Text"),
+    ('<form><article>Text</article></form><form><label>Out</label></form>', "Text"),
+    ('<p>Text<form><p>Your name</p></form>', "Text"),
+    ('<head><meta name=x><title>Out</title><style>Out</style><p>Text', "Text"),
+    ('<html><head><title>Out</title> <div>Text</div>', "Text"),
+    ('<head><title>Out</title>Text', "Text"),
 ])
 def test_only_whole_names_drop_an_element(page, text):
     assert " ".join(x for x in html_text.page_blocks(page)[0] if x) == text
