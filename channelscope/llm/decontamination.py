@@ -21,6 +21,14 @@ from channelscope.llm.storage import read_table, stored
 from channelscope.llm.word_hashes import PUNCTUATION, WordHasher
 
 WINDOW = 10
+# Texts whose places are found before they are passed on.
+_TEXTS_AT_ONCE = 500
+
+
+def _few(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` in short pieces, so that no task holds the places of a whole batch."""
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        yield texts.iloc[start:start + _TEXTS_AT_ONCE]
 
 
 def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -30,9 +38,10 @@ def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(PUNCTUATION)
         for batch in batches:
-            found = [words[among.value(words)] for words in hasher.hashes(batch["text"])]
-            values, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
-            yield pd.DataFrame({"term": values.view(np.int64), "n": counts})
+            for texts in _few(batch["text"]):
+                found = np.concatenate([words[among.value(words)] for words in hasher.hashes(texts)])
+                values, counts = np.unique(found, return_counts=True)
+                yield pd.DataFrame({"term": values.view(np.int64), "n": counts})
 
     counted = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     return counted.join(terms, "term", "left_semi")
@@ -91,7 +100,7 @@ def build_index(docs: DataFrame, terms: DataFrame, window: int = WINDOW) -> Data
     @F.pandas_udf("n_words long, terms array<long>, positions array<long>, first array<int>, around array<long>")
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher, margin = WordHasher(PUNCTUATION), np.zeros(window - 1, np.uint64)
-        for texts in batches:
+        for texts in (few for batch in batches for few in _few(batch)):
             found = []
             for words in hasher.hashes(texts):
                 starts = first_terms.value(words)

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FLAGS = 1 << 20
+_BITS = 23
+_FLAGS = 1 << _BITS
 
 
 class HashFilter:
@@ -17,10 +18,10 @@ class HashFilter:
 
     def __init__(self, table: DataFrame, column: str):
         self.flags = np.zeros((2, _FLAGS), bool)
-        for row, part in enumerate((F.shiftrightunsigned(column, 44), F.col(column).bitwiseAND(_FLAGS - 1))):
+        for row, part in enumerate((F.shiftrightunsigned(column, 64 - _BITS), F.col(column).bitwiseAND(_FLAGS - 1))):
             self.flags[row, table.select(part.alias("flag")).distinct().toPandas()["flag"].to_numpy(int)] = True
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         """Places in ``hashes`` (unsigned) that may be in the column; a few may not."""
-        places = np.flatnonzero(self.flags[0][(hashes >> np.uint64(44)).astype(np.int64)])
+        places = np.flatnonzero(self.flags[0][(hashes >> np.uint64(64 - _BITS)).astype(np.int64)])
         return places[self.flags[1][(hashes[places] & np.uint64(_FLAGS - 1)).astype(np.int64)]]

@@ -8,8 +8,8 @@ times, and probing the long ones by binary search for those candidates only.
 Here Spark merges the short lists: each set enters those of its rarest shingles.
 Sets that meet often enough form groups, and inside a group DivideSkip finds the
 links.  Only the links that join two components are kept, so a large group of
-near copies gives as many links as it has members.  Pairs that meet across groups
-are checked one by one.  Exact copies are one set from the start.
+near copies gives as many links as it has members.  The sets of a long list are in one
+group; pairs that meet in shorter lists across groups are checked one by one.  Exact copies are one set from the start.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from channelscope.llm.components import connected_components
 from channelscope.llm.hash_filter import HashFilter
-from channelscope.llm.storage import read_table, stored
+from channelscope.llm.storage import new_folder, read_table, scratch, stored
 from channelscope.llm.word_hashes import WordHasher, mixed
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 # Sets of a group that a task compares at once.
 BLOCK = 1000
+# Sets in a list from which on they are compared as a group, not pair by pair.
+LONG_LIST = 20
 _BUCKETS = 1 << 18
 
 
@@ -218,26 +220,15 @@ def _pair_links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
-def similar_documents(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
-) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
-
-    Rows link when their sets of ``shingle_words``-word shingles have a Jaccard
-    similarity of ``min_percent`` (50 to 100) or more; ``component_id`` is the
-    smallest doc_id that links reach.  A text without words (or null) links with
-    nothing.  Repeated ids are rows of their own; a null id can link others but
-    names no component.
-    """
-    rows = stored(shingle_sets(docs, shingle_words, min_percent), "shingle-sets")
-    sets = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size")
-    )
+def _similar_sets(docs: DataFrame, rows: DataFrame, sets: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Stored links (``a``, ``b``) that join the components of similar ``sets``."""
+    # Dealt by shingle once, for the lists' hubs and for the lists themselves.
     entries = rows.where("rarest is not null").select(
         F.explode("rarest").alias("shingle"), "set_id", F.col("n_shingles").alias("size")
-    )
+    ).repartition("shingle")
     shared = entries.groupBy("shingle").agg(
-        F.min("set_id").alias("hub"), F.max("set_id").alias("last"), F.min_by("size", "set_id").alias("hub_size")
+        F.min("set_id").alias("hub"), F.max("set_id").alias("last"), F.min_by("size", "set_id").alias("hub_size"),
+        (F.count("*") > LONG_LIST).alias("is_long"),
     ).where("hub <> last").drop("last")
     # Both sides grow with the documents: one plan for every size.
     lists = stored(entries.join(shared.hint("merge"), "shingle").distinct(), "short-lists")
@@ -249,9 +240,11 @@ def similar_documents(
         .where(enough & _similar_size("size", "hub_size", min_percent))
         .withColumn("place", F.row_number().over(nearest)).where("place = 1").select("set_id", "hub")
     )
-    groups = stored(connected_components(towards).toDF("set_id", "group_id"), "groups")
+    # All sets of a long list are one group, so that its pairs needn't be listed.
+    together = lists.where("is_long and set_id <> hub").select("set_id", "hub").distinct()
+    groups = stored(connected_components(towards.union(together)).toDF("set_id", "group_id"), "groups")
 
-    grouped = lists.join(groups, "set_id", "left").select(
+    grouped = lists.where("not is_long").join(groups, "set_id", "left").select(
         "shingle", "set_id", "size", F.coalesce("group_id", "set_id").alias("group_id")
     )
     a, b = grouped.alias("a"), grouped.alias("b")
@@ -269,7 +262,29 @@ def similar_documents(
     )
     whole = stored(_with_shingles(docs, wanted, shingle_words), "whole-sets")
     links = _group_links(whole.where("group_id is not null"), min_percent).union(_pair_links(across, whole, min_percent))
-    found = connected_components(stored(links, "similar"))
+    return stored(links, "similar")
+
+
+def similar_documents(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    Rows link when their sets of ``shingle_words``-word shingles have a Jaccard
+    similarity of ``min_percent`` (50 to 100) or more; ``component_id`` is the
+    smallest doc_id that links reach.  A text without words (or null) links with
+    nothing.  Repeated ids are rows of their own; a null id can link others but
+    names no component.
+    """
+    spark = docs.sparkSession
+    rows = stored(shingle_sets(docs, shingle_words, min_percent), "shingle-sets")
+    sets = rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size")
+    )
+    path = new_folder(spark, "components")
+    with scratch(spark):
+        links = _similar_sets(docs, rows, sets, shingle_words, min_percent)
+        found = stored(connected_components(links), "components", path)
 
     placed = sets.join(found, F.col("set_id") == F.col("node"), "left").select(
         F.col("set_id").alias("_set"), "first_id", F.coalesce("component", "set_id").alias("component")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +17,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run, in the storage that all executors share."""
-    return f"{checkpoint_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to shared storage and read back: later steps start
-    from the files, whatever happens to the executors that made them."""
-    path = new_folder(df.sparkSession, name)
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, in the storage that all executors share."""
+    return f"{_SCRATCH.get() or checkpoint_root(spark) + '/llm'}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Every folder made inside is deleted at the end: write what must outlast it to a
+    folder named before."""
+    folder = new_folder(spark, "scratch")
+    outer = _SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``df`` written once to shared storage (``path``, or a new folder) and read back:
+    later steps start from the files, whatever happens to the executors that made them."""
+    path = path or new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.llm import byte_bpe, decontamination, language, quality_model, shingle_join
-from channelscope.llm.storage import new_folder, read_table, stored
+from channelscope.llm.storage import new_folder, read_table, scratch, stored
 
 # A text further than this from every language is in none of them.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -23,14 +23,20 @@ COPY_MIN_PERCENT = 80
 
 
 def _place() -> Column:
-    """Where a document stands in its files: unlike doc_id, never null or repeated."""
-    return F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-
-
-def _without(docs: DataFrame, removed: DataFrame, name: str) -> DataFrame:
-    """``docs`` less the places in ``removed``, which are few."""
+    """Where a document stands in its files, in numbers: unlike doc_id alone, never
+    repeated."""
+    file = F.xxhash64(F.col("_metadata.file_path"))
+    return F.struct("doc_id", file.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def _without(docs: DataFrame, find: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``docs`` less those at the places (column ``place``) that ``find`` returns.  What
+    the search stores is deleted once they are written."""
+    path = new_folder(docs.sparkSession, name)
+    with scratch(docs.sparkSession):
+        removed = stored(find().select("place"), name, path)
     placed = docs.select(F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("doc"), _place().alias("place"))
-    return placed.join(stored(removed.select("place"), name), "place", "left_anti").select("doc.*")
+    return placed.join(removed, "place", "left_anti").select("doc.*")
 
 
 def _whole(docs: DataFrame) -> DataFrame:
@@ -55,17 +61,24 @@ def classify_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    placed = docs.select(_place().alias("doc_id"), "text")
-    groups = shingle_join.similar_documents(placed, COPY_SHINGLE_WORDS, COPY_MIN_PERCENT)
-    copies = groups.where("doc_id <> component_id").withColumnRenamed("doc_id", "place")
+
+    def copies() -> DataFrame:
+        placed = docs.select(_place().alias("doc_id"), "text")
+        groups = shingle_join.similar_documents(placed, COPY_SHINGLE_WORDS, COPY_MIN_PERCENT)
+        return groups.where("doc_id <> component_id").withColumnRenamed("doc_id", "place")
+
     return _without(docs, copies, "copies")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    placed = docs.select(_place().alias("doc_id"), "text")
-    found = decontamination.find_contamination(placed, read_table(spark, root, "benchmark"))
-    return _without(docs, found.where("n_hit > 0").withColumnRenamed("doc_id", "place"), "contaminated")
+
+    def contaminated() -> DataFrame:
+        placed = docs.select(_place().alias("doc_id"), "text")
+        found = decontamination.find_contamination(placed, read_table(spark, root, "benchmark"))
+        return found.where("n_hit > 0").withColumnRenamed("doc_id", "place")
+
+    return _without(docs, contaminated, "contaminated")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
