@@ -31,8 +31,10 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 # Sets of a group that a task compares at once.
 BLOCK = 1000
-# Sets in a list from which on they are compared as a group, not pair by pair.
-LONG_LIST = 20
+# Sets in a list from which on they are compared as a group, not pair by pair.  A pair
+# is a row of some 40 bytes and a whole set some 4,000, so that 200 sets weigh about
+# as much as their pairs.
+LONG_LIST = 200
 _BUCKETS = 1 << 18
 
 

@@ -151,6 +151,7 @@ def test_corpus_drops_copies_with_a_fifth_appended(spark, tmp_path):
 
 
 def test_blocks_of_a_group_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LONG_LIST", 2)
     monkeypatch.setattr(shingle_join, "BLOCK", 7)
     test_components_equal_all_pairs(spark, None, spark.createDataFrame([], "doc_id long, text string"))
 
