@@ -135,14 +135,7 @@ def divide_skip_links(
     every = np.concatenate(sets)
     order = np.argsort(every, kind="stable")
     every, owners = every[order], owners[order]
-    parent = list(range(len(sets)))
-
-    def top(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
+    component = np.arange(len(sets))
     links = []
     for query, own in enumerate(sets):
         starts, ends = np.searchsorted(every, own), np.searchsorted(every, own, "right")
@@ -154,11 +147,13 @@ def divide_skip_links(
         merged[query:] = 0
         probed = own[long]
         least = 1 + len(own) // 50
-        for other in np.flatnonzero(merged >= least):
-            if sides is not None and sides[other] == sides[query] or top(other) == top(query):
-                continue
-            if _linked(own, sets[other], probed, int(merged[other]), min_percent):
-                parent[top(other)] = top(query)
+        candidates = (merged >= least) & (component != component[query])
+        if sides is not None:
+            candidates &= sides != sides[query]
+        for other in np.flatnonzero(candidates):
+            joined = component[other] == component[query]
+            if not joined and _linked(own, sets[other], probed, int(merged[other]), min_percent):
+                component[component == component[other]] = component[query]
                 links.append((int(other), query))
     return links
 
@@ -181,19 +176,56 @@ def _with_shingles(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Da
     return found.join(wanted, "text_key").dropDuplicates(["set_id"]).drop("text_key")
 
 
+def _linked_pairs(pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b, left, right) whose shingles are similar."""
+
+    @F.pandas_udf("boolean")
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([
+            _linked(a, b, a, 0, min_percent) for a, b in zip(
+                (np.asarray(x).view(np.uint64) for x in left), (np.asarray(x).view(np.uint64) for x in right)
+            )
+        ], dtype=bool)
+
+    return pairs.where(similar("left", "right")).select("a", "b")
+
+
 def _group_links(members: DataFrame, min_percent: int) -> DataFrame:
     """Links inside each group of ``members`` (set_id, group_id, shingles).
 
-    A large group is dealt into blocks of about BLOCK sets, and a task compares
-    one pair of blocks.
+    In a group of more than BLOCK sets each one first meets the group's first set, and
+    those similar to it are settled by that link.  Only the others are compared with
+    all: groups are dealt into blocks of about BLOCK sets, and a task compares one pair
+    of blocks, never two settled ones.
     """
-    sizes = members.groupBy("group_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (
-        members.join(sizes, "group_id")
-        .withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("group_id", "set_id", "shingles", "block",
-                F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def dealt_into(blocks: str) -> Column:
+        return F.expr(f"cast(pmod(xxhash64(set_id), greatest({blocks}, 1)) as int)")
+
+    def blocks_of(counted: Column) -> Column:
+        return F.ceil(F.count_if(counted) / BLOCK).cast("int")
+
+    sizes = members.groupBy("group_id").agg(blocks_of(F.lit(True)).alias("blocks")).where("blocks > 1")
+    large = members.join(sizes, "group_id").withColumn("block", dealt_into("blocks"))
+    first = large.where("set_id = group_id").select(
+        "group_id", F.col("set_id").alias("a"), F.col("shingles").alias("left"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    )
+    others = large.where("set_id <> group_id").withColumnsRenamed({"set_id": "b", "shingles": "right"})
+    near = stored(_linked_pairs(first.join(others, ["group_id", "block"]), min_percent), "near-first")
+
+    settled = near.select("b").union(near.select("a")).distinct().select(F.col("b").alias("set_id"), F.lit(True).alias("settled"))
+    ids = members.select("set_id", "group_id").join(settled, "set_id", "left").fillna(False, "settled")
+    sizes = ids.groupBy("group_id").agg(
+        blocks_of(~F.col("settled")).alias("open_blocks"), blocks_of(F.col("settled")).alias("settled_blocks")
+    ).where("open_blocks > 0")
+    met = F.when(F.col("settled"), 0).otherwise(F.col("settled_blocks")) + F.col("open_blocks")
+    pairs = (
+        ids.join(sizes, "group_id")
+        .withColumn("block", F.when(F.col("settled"), F.col("open_blocks") + dealt_into("settled_blocks"))
+                    .otherwise(dealt_into("open_blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .select("set_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -203,23 +235,15 @@ def _group_links(members: DataFrame, min_percent: int) -> DataFrame:
         found = divide_skip_links(sets, min_percent, sides) if len(sets) > 1 else []
         return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
 
-    return dealt.groupBy("group_id", "low", "high").applyInPandas(compare, "a long, b long")
+    found = members.join(pairs, "set_id").groupBy("group_id", "low", "high").applyInPandas(compare, "a long, b long")
+    return found.union(near)
 
 
 def _pair_links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar."""
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([
-            _linked(a, b, a, 0, min_percent) for a, b in zip(
-                (np.asarray(x).view(np.uint64) for x in left), (np.asarray(x).view(np.uint64) for x in right)
-            )
-        ], dtype=bool)
-
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return _linked_pairs(pairs.join(left, "a").join(right, "b"), min_percent)
 
 
 def _similar_sets(docs: DataFrame, rows: DataFrame, sets: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
