@@ -5,6 +5,9 @@ where documents hold the rarest terms of each window, with the words around each
 place.  A search shifts the lists of a window's rarest terms by their offsets in
 the window, intersects them, and compares the remaining words at the places left.
 Words are compared by 64-bit hash.
+
+A near passage holds every word of a window up to ``slop`` words from its place, as
+counted from the window's rarest word: words may be swapped, put in or left out.
 """
 
 from __future__ import annotations
@@ -84,22 +87,23 @@ def benchmark_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return stored(windows.where(F.size("windows") > 0), "windows")
 
 
-def build_index(docs: DataFrame, terms: DataFrame, window: int = WINDOW) -> DataFrame:
+def build_index(docs: DataFrame, terms: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """A stored index of ``docs``: one row per document with ``row``, ``doc_id``,
     ``n_words`` and the ``postings`` of ``terms`` (columns ``term``, ``rarest``).
 
     A posting has its term and position.  Those of the rarest terms, which searches
-    start from, also have the words up to ``window`` - 1 before and after (0 beyond
-    the text); a document without any of them can't match and has no postings.
+    start from, also have the words up to ``window`` - 1 + ``slop`` before and after (0
+    beyond the text); a document without any of them can't match and has no postings.
     """
-    width = 2 * window - 1
+    reach = window - 1 + slop
+    width = 2 * reach + 1
     context = docs.sparkSession.sparkContext
     first_terms = context.broadcast(HashFilter(terms.where("rarest"), "term"))
     all_terms = context.broadcast(HashFilter(terms, "term"))
 
     @F.pandas_udf("n_words long, terms array<long>, positions array<long>, first array<int>, around array<long>")
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hasher, margin = WordHasher(PUNCTUATION), np.zeros(window - 1, np.uint64)
+        hasher, margin = WordHasher(PUNCTUATION), np.zeros(reach, np.uint64)
         for texts in (few for batch in batches for few in _few(batch)):
             found = []
             for words in hasher.hashes(texts):
@@ -125,25 +129,27 @@ def build_index(docs: DataFrame, terms: DataFrame, window: int = WINDOW) -> Data
 
 def _confirmed(postings: list[dict], words: np.ndarray, windows: list[dict], window: int, slop: int) -> list[dict]:
     """Windows of one item that stand in one document, from the places where lists
-    met: exact phrases, and with ``slop`` also those whose second-rarest term is up
-    to that many words from where it should be."""
+    met: exact phrases, and with ``slop`` also near ones."""
     length, found = min(window, len(words)), []
     for posting in postings:
         for part in windows:
             if part["rarest"] != posting["offset"]:
                 continue
-            lead = window - 1 - (part["rarest"] - part["start"])
+            lead = window - 1 + slop - (part["rarest"] - part["start"])
             around, start = posting["around"], posting["position"] - part["rarest"] + part["start"]
-            exact = np.array_equal(around[lead:lead + length], words[part["start"]:part["start"] + length])
-            second = lead + part["second"] - part["start"]
-            if exact or slop and words[part["second"]] in around[max(0, second - slop):second + slop + 1]:
+            phrase = words[part["start"]:part["start"] + length]
+            exact = np.array_equal(around[lead:lead + length], phrase)
+            if exact or slop and all(
+                word in around[max(0, place - slop):place + slop + 1] for place, word in enumerate(phrase, lead)
+            ):
                 found.append({"start": max(0, start), "after": start + length, "exact": exact})
     return found
 
 
 def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """``row``, ``item_id`` and ``matches`` (start, after, exact) of items of
-    ``benchmark_windows`` that occur in documents of ``build_index``."""
+    ``benchmark_windows`` that occur in documents of ``build_index``, which needs the
+    same ``window`` and ``slop``.  A near match spans its window's length."""
     windows = items.select("item_key", "words", F.explode("windows").alias("w"))
 
     def shifted(postings: DataFrame, term: str) -> DataFrame:
@@ -175,9 +181,10 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW, slop
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside a
-    benchmark phrase) and ``items`` (sorted ids of the benchmark items found).
+    benchmark phrase, or with ``slop`` inside a near passage) and ``items`` (sorted ids of
+    the benchmark items found).
 
     Null and empty texts have no words.  Items without an id mark words but are
     not listed.
@@ -188,7 +195,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         F.struct(F.get("words", F.col("w.second")).alias("term"), F.lit(False).alias("rarest")),
     )).alias("t")).select("t.*")
     terms = stored(ranked.groupBy("term").agg(F.max("rarest").alias("rarest")), "index-terms")
-    index = build_index(docs, terms, window)
+    index = build_index(docs, terms, window, slop)
     covered = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("matches"))),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
@@ -199,7 +206,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         lambda seen: seen["n"],
     )
     hits = stored(
-        find_passages(index, items, window).groupBy(F.col("row").alias("_row")).agg(
+        find_passages(index, items, window, slop).groupBy(F.col("row").alias("_row")).agg(
             covered.alias("n_hit"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")
         ),
         "hits",
