@@ -24,13 +24,24 @@ _BLANKS = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
 # Separators of menus and breadcrumbs, standing alone between words.
 _MENU_MARKS = r"[|»›•·](?=[\x20\x09-\x0D]|$)"
+# A menu may also have one item a line: this many short lines or more in a row, none
+# of which ends like a sentence or goes on like one.
+_ITEM_CHARS = 25
+_ITEM = r"[\p{L}\p{N}\x20\x09\x0D&/'’-]*\p{L}[\p{L}\p{N}\x20\x09\x0D&/'’-]*"
+_MENU_LINES = 5
 # Marks that prose uses sparingly: repeated ! and ?, and symbols.
 _LOUD_MARKS = r"[!?]{2,}|[#*$%&|<>]+"
 # Standing phrases of web pages; they count in short lines only.
 _BOILERPLATE = (
     r"(?i)\b(accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|"
     r"all rights reserved|enable javascript|log ?in|sign (in|up)|subscribe (now|to our)|"
-    r"read more|share this|skip to content|back to top|lorem ipsum)\b"
+    r"read more|share this|skip to content|back to top|lorem ipsum|"
+    r"cookies akzeptieren|datenschutzerklärung|nutzungsbedingungen|alle rechte vorbehalten|jetzt anmelden|"
+    r"weiterlesen|zum inhalt springen|nach oben|"
+    r"accepter (tous )?les cookies|politique de confidentialité|conditions d'utilisation|tous droits réservés|"
+    r"se connecter|lire la suite|aller au contenu|haut de page|"
+    r"aceptar (todas )?las cookies|política de (privacidad|cookies)|términos de uso|todos los derechos reservados|"
+    r"iniciar sesión|leer más|saltar al contenido|volver arriba)\b"
 )
 _BOILERPLATE_CHARS = 120
 # Prose has no more than one such mark in this many characters.
@@ -82,6 +93,16 @@ def _good_line(line: Column) -> Column:
     return ~(menu | loud | standing)
 
 
+def _good_lines(lines: Column) -> Column:
+    """The lines that pass all rules, in order."""
+    # A character per line: 1 for an item, then m for one in a long enough row of them.
+    items = F.array_join(F.transform(lines, lambda x: F.when(
+        (F.length(x) <= _ITEM_CHARS) & x.rlike(f"^{_ITEM}$"), "1").otherwise("0")), "")
+    within = "|".join(f"(?<=1{{{k}}})1(?=1{{{_MENU_LINES - 1 - k}}})" for k in range(_MENU_LINES))
+    marked = F.split(F.regexp_replace(items, within, "m"), "")
+    return _once(marked, lambda m: F.filter(lines, lambda x, i: (F.get(m, i) != "m") & _good_line(x)))
+
+
 def clean_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with line-cleaned text and the figures behind each verdict.
 
@@ -100,7 +121,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     of_lines = _once(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.struct(
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.length(F.array_join(x, "")).cast("long").alias("line_chars"),
-        F.filter(x, _good_line).alias("good"),
+        _good_lines(x).alias("good"),
     ))
     measured = docs.withColumns({"_words": of_words, "_lines": of_lines})
     lost = F.col("_lines.line_chars") - F.length(F.array_join("_lines.good", ""))
