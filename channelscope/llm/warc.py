@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from base64 import b32encode
+from base64 import b32decode
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +29,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _CLOSING = b"\r\n\r\n"
+# Bytes of a gzip member unpacked at once.
+_PIECE = 1 << 16
 
 RECORD_SCHEMA = (
     "archive string, offset long, length long, gap_reason string, record_id string, record_type string, "
@@ -97,6 +99,15 @@ class BadRecord(ValueError):
     """Why a record failed its checks."""
 
 
+def _same_digest(payload: bytes, stated: str) -> bool:
+    """Whether ``stated`` is the SHA-1 of ``payload``, in base32 or hex of any case."""
+    try:
+        digest = bytes.fromhex(stated) if len(stated) == 40 else b32decode(stated, casefold=True)
+    except ValueError:
+        return False
+    return digest == hashlib.sha1(payload).digest()
+
+
 def _plain_record(data: bytes, start: int) -> tuple[dict, int]:
     """The record at ``start`` and where it ends."""
     if not _VERSION.match(data, start):
@@ -122,9 +133,8 @@ def _plain_record(data: bytes, start: int) -> tuple[dict, int]:
         payload = payload.partition(_CLOSING)[2]
     digest = headers.get("warc-payload-digest", "")
     is_revisit = headers.get("warc-type") == "revisit"
-    if digest.startswith("sha1:") and not is_revisit:
-        if b32encode(hashlib.sha1(payload).digest()).decode() != digest[5:]:
-            raise BadRecord("payload differs from its digest")
+    if digest.startswith("sha1:") and not is_revisit and not _same_digest(payload, digest[5:]):
+        raise BadRecord("payload differs from its digest")
     known = headers.get("x-payload-length", "")
     return {
         "record_id": headers.get("warc-record-id"),
@@ -137,30 +147,46 @@ def _plain_record(data: bytes, start: int) -> tuple[dict, int]:
     }, end + len(_CLOSING)
 
 
-def _record(data: bytes, start: int) -> tuple[dict, int]:
-    """The plain record or gzip member at ``start`` and where it ends."""
+def _member(data: bytes, start: int) -> tuple[bytes, int]:
+    """Content of the gzip member at ``start`` and where the member ends."""
+    unpacker, parts, at = zlib.decompressobj(wbits=31), [], start
+    while not unpacker.eof:
+        if at >= len(data):
+            raise BadRecord("gzip member doesn't end")
+        # In pieces: what follows the member is copied at its end.
+        try:
+            parts.append(unpacker.decompress(data[at:at + _PIECE]))
+        except zlib.error as problem:
+            raise BadRecord(f"gzip: {problem}") from None
+        at = min(at + _PIECE, len(data))
+    return b"".join(parts), at - len(unpacker.unused_data)
+
+
+def _records(data: bytes, start: int) -> tuple[list[dict], int]:
+    """The plain record at ``start``, or all rows of the gzip member there, and where
+    it ends.  Rows of a member have its offset and length."""
     if data[start:start + 2] != b"\x1f\x8b":
-        return _plain_record(data, start)
-    member = zlib.decompressobj(wbits=31)
-    try:
-        content = member.decompress(memoryview(data)[start:])
-    except zlib.error as problem:
-        raise BadRecord(f"gzip: {problem}") from None
-    if not member.eof:
-        raise BadRecord("gzip member doesn't end")
-    record, end = _plain_record(content, 0)
-    if end != len(content):
-        raise BadRecord("gzip member holds more than a record")
-    return record, len(data) - len(member.unused_data)
+        record, end = _plain_record(data, start)
+        return [record], end
+    content, end = _member(data, start)
+    if content[:2] == b"\x1f\x8b":
+        raise BadRecord("gzip inside gzip")
+    rows = list(salvage(content))
+    if not any("record_id" in row for row in rows):
+        raise BadRecord(rows[0]["gap_reason"] if rows else "gzip member is empty")
+    return rows, end
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every sound record of an archive and every gap between them, in order."""
+    """Every sound record of an archive and every gap between them, in order.
+
+    A gzip member may hold several records; damage between them is a gap of its own.
+    """
     at = bad_from = 0
     reason = None
     while at < len(data):
         try:
-            record, end = _record(data, at)
+            rows, end = _records(data, at)
         except BadRecord as problem:
             reason = reason or str(problem)
             next_start = _START.search(data, at + 1)
@@ -168,7 +194,8 @@ def salvage(data: bytes) -> Iterator[dict]:
             continue
         if reason:
             yield {"offset": bad_from, "length": at - bad_from, "gap_reason": reason}
-        yield {"offset": at, "length": end - at, **record}
+        for row in rows:
+            yield {**row, "offset": at, "length": end - at}
         at = bad_from = end
         reason = None
     if reason:
