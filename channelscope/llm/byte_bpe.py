@@ -28,6 +28,8 @@ from channelscope.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BLOCK_CHARS = 6_000_000
+# Distinct words whose ids a task remembers; beyond it, it starts afresh.
+WORDS_KEPT = 500_000
 
 
 def _packed_numbers(numbers: np.ndarray) -> bytes:
@@ -73,7 +75,9 @@ def _listed(docs: DataFrame, ranks: dict[bytes, int], buckets: int) -> DataFrame
                     bucket.sort()
                 order = [number for bucket in others for _, number in bucket]
                 places[order] = np.arange(first_place, first_place + len(order))
-                words = [[data for data, _ in bucket] for bucket in others]
+                # Buckets without words give no row.
+                filled = [bucket for bucket in range(buckets) if others[bucket]]
+                words = [[data for data, _ in others[bucket]] for bucket in filled]
                 yield pd.DataFrame({
                     "block": block,
                     "doc_id": batch["doc_id"].iloc[rows].astype("Int64"),
@@ -81,7 +85,7 @@ def _listed(docs: DataFrame, ranks: dict[bytes, int], buckets: int) -> DataFrame
                 })
                 yield pd.DataFrame({
                     "block": block,
-                    "bucket": range(buckets),
+                    "bucket": filled,
                     "lengths": [_packed_numbers(np.array([len(x) for x in bucket], np.uint32)) for bucket in words],
                     "words": [zstandard.compress(b"".join(bucket)) for bucket in words],
                 })
@@ -109,7 +113,7 @@ def _encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             ids, counts = [], []
             for bucket, lengths, packed in zip(batch["bucket"], batch["lengths"], batch["words"]):
-                if bucket != current:
+                if bucket != current or len(seen) > WORDS_KEPT:
                     seen, current = {}, bucket
                 data, found = zstandard.decompress(packed), []
                 ends = np.cumsum(_numbers(lengths)).tolist()
