@@ -94,9 +94,9 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         split = regex.compile(SPLIT_PATTERN).findall
         counter = TokenCounter(vocabulary.value)
-        gc.disable()  # a trie has many nodes and no cycles
         for texts in batches:
             rows = []
+            gc.disable()  # a trie has many nodes and no cycles
             # A part of the batch at a time keeps the trie small.
             for start in range(0, len(texts), TEXTS_PER_TRIE):
                 parts = [split_at_spaces(x or "") for x in texts[start:start + TEXTS_PER_TRIE]]
@@ -106,6 +106,7 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 rows += [
                     (sum(map(len, map(pieces.__getitem__, x))), sum(map(per_part.__getitem__, x))) for x in parts
                 ]
+            gc.enable()  # the worker process may serve other jobs later
             yield pd.DataFrame(rows, columns=["n_pieces", "n_tokens"])
 
     return (
