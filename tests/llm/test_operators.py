@@ -114,6 +114,15 @@ def test_failing_lines_go_and_texts_that_lose_much_are_rejected(spark):
     assert (second.clean_text, second.kept) == ("", False)
 
 
+def test_menus_with_an_item_a_line_and_phrases_of_other_languages_go(spark):
+    good = "Ein Satz steht für sich.\nUne phrase se tient seule, sans rien de plus.\nTitel ohne Punkt\nNoch ein Satz, der auf den Titel folgt."
+    menu = ["Start", "News und Sport", "Wetter", "Über uns", "Kontakt"]
+    texts = ["\n".join([*menu, good]), f"{good}\nAlle Rechte vorbehalten\nTous droits réservés", "\n".join([*menu[:4], good])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Four short lines are no menu yet.
+    assert [r.clean_text for r in line_quality.clean_lines(rows).orderBy("doc_id").collect()] == [good, good, texts[2]]
+
+
 def brute_components(docs, size=4, percent=85):
     def own(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -182,6 +191,31 @@ def test_passages_equal_a_plain_search(spark, odd, nothing):
     assert decontamination.find_contamination(table, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_near_passages_equal_a_plain_search(spark):
+    letters = [f"w{i}" for i in range(14)]
+    items = [(f"q{i}", " ".join(RNG.choices(letters, k=RNG.randint(3, 7)))) for i in range(12)]
+    docs = [(i, " ".join(RNG.choices(letters, k=RNG.randint(0, 40)))) for i in range(60)]
+    size, slop = 4, 1
+    counts = Counter(word for _, text in docs for word in text.split())
+
+    def near(words, phrase):
+        rarest = min(range(len(phrase)), key=lambda k: (counts[phrase[k]], k))
+        return any(
+            all(word in words[max(0, at + k - rarest - slop):max(0, at + k - rarest + slop + 1)] for k, word in enumerate(phrase))
+            for at, found in enumerate(words) if found == phrase[rarest]
+        )
+
+    def windows(text):
+        words = text.split()
+        return [words[i:i + size] for i in range(max(1, len(words) - size + 1))]
+
+    expected = {i: [q for q, item in sorted(items) if any(near(text.split(), x) for x in windows(item))] for i, text in docs}
+    found = decontamination.find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"), size, slop
+    )
+    assert {r.doc_id: r["items"] for r in found.collect()} == expected and any(expected.values())
+
+
 def test_license_automata(spark, odd):
     texts = {
         "It is licensed under the terms of the Apache License, Version 2.0.": {"apache-2.0"},
@@ -338,6 +372,21 @@ def test_salvage_finds_records_after_damage(packed):
     assert list(warc.salvage(b"")) == []
 
 
+def test_gzip_members_with_several_records_and_digests_in_hex():
+    def record(name, digest):
+        return archive_record(name).replace(b"Content-Length", f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Length".encode())
+
+    sha1 = hashlib.sha1(b"one").digest()
+    digests = [sha1.hex(), sha1.hex().upper(), base64.b32encode(sha1).decode().lower()]
+    data = b"".join(record("one", x) for x in digests)
+    assert [r.get("gap_reason") for r in warc.salvage(data)] == [None] * 3
+    assert [r.get("record_id") for r in warc.salvage(gzip.compress(data) + gzip.compress(record("two", "no digest")))] == ["<one>"] * 3 + [None]
+    # A member longer than the pieces it is read in, with a damaged record made up for the test.
+    long = archive_record("".join(RNG.choices("0123456789abcdef", k=300_000)))
+    rows = list(warc.salvage(gzip.compress(long + b"?" + data[1:] + long) + gzip.compress(long)))
+    assert [("record_id" in r) for r in rows] == [True, False, True, True, True, True]
+
+
 def test_page_text_without_site_template(spark):
     notice = "<div><p>We moved to a new office.</p></div>"
     rows = [(i, f"http://site.example/{i}", f"<body><nav>Menu {i}</nav>{notice}<div><h1>Title {i}</h1><p>Text&nbsp;of\n <b>pa</b>ge {i} &amp; more</div>") for i in range(6)]
