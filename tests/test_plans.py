@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from builders import file_row, line_rows, make_exports
 from pyspark.sql import functions as F
 
 from channelscope import jobs
 from channelscope.functions.readings import count_reading
-from channelscope.operators import aggregates, rankings, trends
+from channelscope.operators import aggregates, quality, rankings, trends
 from channelscope.plans import warehouse
 from channelscope.sources.exports import Exports
-from channelscope.sources.tables import ExportTables
+from channelscope.sources.tables import LINE_TABLES, ExportTables
 
 
 def plan_text(df):
@@ -48,6 +49,28 @@ def test_per_file_tables_are_broadcast_when_small(ex):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.fixture(scope="module")
+def one_line(spark, tmp_path_factory):
+    """Stored tables with one short line and many files: by size alone, the lines
+    would be broadcast."""
+    root = str(tmp_path_factory.mktemp("one_line"))
+    files = [file_row(i, i, f"Traffic Source_channel-{i}") for i in range(50)]
+    made = make_exports(spark, files, {"traffic": line_rows("traffic", 1, [(1, "2025-01-01", {"views": "3"})])}).tables
+    made.export_files.write.parquet(f"{root}/export_files.parquet")
+    for report, table in LINE_TABLES.items():
+        made.line_table(report).write.parquet(f"{root}/{table}.parquet")
+    return Exports(ExportTables(
+        export_files=spark.read.parquet(f"{root}/export_files.parquet"),
+        lines={report: spark.read.parquet(f"{root}/{table}.parquet") for report, table in LINE_TABLES.items()},
+    ))
+
+
+@pytest.mark.parametrize("query", [quality.export_freshness])
+def test_lines_are_never_broadcast(one_line, query):
+    joins = [x for x in plan_text(query(one_line)).splitlines() if "BroadcastHashJoin [file_id" in x]
+    assert len(joins) >= 5 and all("BuildRight" in x for x in joins)
+
+
 def test_large_per_file_tables_are_shuffle_joined(spark, sf_small):
     # With Spark's own broadcasts switched off the join is a shuffle join.
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
