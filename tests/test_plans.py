@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from channelscope import jobs
 from channelscope.functions.readings import count_reading
 from channelscope.operators import aggregates, quality, rankings, trends
-from channelscope.plans import warehouse
+from channelscope.plans import ingest, warehouse
 from channelscope.sources.exports import Exports
 from channelscope.sources.tables import LINE_TABLES, ExportTables
 
@@ -65,7 +65,7 @@ def one_line(spark, tmp_path_factory):
     ))
 
 
-@pytest.mark.parametrize("query", [quality.export_freshness])
+@pytest.mark.parametrize("query", [quality.export_freshness, ingest.tag_source])
 def test_lines_are_never_broadcast(one_line, query):
     joins = [x for x in plan_text(query(one_line)).splitlines() if "BroadcastHashJoin [file_id" in x]
     assert len(joins) >= 5 and all("BuildRight" in x for x in joins)
