@@ -65,7 +65,7 @@ def one_line(spark, tmp_path_factory):
     ))
 
 
-@pytest.mark.parametrize("query", [quality.export_freshness, ingest.tag_source])
+@pytest.mark.parametrize("query", [quality.export_freshness, ingest.tag_source, quality.quarantine_lines])
 def test_lines_are_never_broadcast(one_line, query):
     joins = [x for x in plan_text(query(one_line)).splitlines() if "BroadcastHashJoin [file_id" in x]
     assert len(joins) >= 5 and all("BuildRight" in x for x in joins)
@@ -174,4 +174,4 @@ def test_views_moving_average_equals_one_window_per_channel(spark, sf_odd):
     def rounded(df):
         return sorted((r[0], r[1], r[2], round(r[3], 9)) for r in df.collect())
 
-    assert rounded(trends.views_moving_average(ex)) == rounded(plain.select("channel_id", "date", "views", "ma"))
\ No newline at end of file
+    assert rounded(trends.views_moving_average(ex)) == rounded(plain.select("channel_id", "date", "views", "ma"))
