@@ -71,6 +71,12 @@ def test_lines_are_never_broadcast(one_line, query):
     assert len(joins) >= 5 and all("BuildRight" in x for x in joins)
 
 
+def test_merge_sums_by_hash(one_line):
+    # Sorting the lines, with their files' names, takes memory that grows with them.
+    steps = [x for x in plan_text(warehouse.warehouse_merge(one_line)).splitlines() if "Aggregate(" in x]
+    assert all("HashAggregate(" in x for x in steps[:4])
+
+
 def test_large_per_file_tables_are_shuffle_joined(spark, sf_small):
     # With Spark's own broadcasts switched off the join is a shuffle join.
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
