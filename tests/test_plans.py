@@ -77,6 +77,24 @@ def test_merge_sums_by_hash(one_line):
     assert all("HashAggregate(" in x for x in steps[:4])
 
 
+def test_copies_are_found_without_shuffling_whole_lines(spark, one_line):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "1")  # so that Spark broadcasts only what it is told to
+    try:
+        assert "SortMergeJoin" not in plan_text(quality.duplicate_lines(one_line))
+    finally:
+        spark.conf.set(key, saved)
+
+
+def test_copies_at_line_numbers_that_share_a_place(spark):
+    line = lambda n, views: (n, "2025-01-01", {"views": views})
+    lines = line_rows("traffic", 1, [line(3, "1"), line(3, "1"), line(67, "1"), line(131, "1"), line(131, "2"),
+                                     line(None, "5"), line(None, "5"), line(None, "5"), line(-1, "7"), line(-1, "7")])
+    found = quality.duplicate_lines(make_exports(spark, [file_row(1, 1, "Traffic Source_a")], {"traffic": lines}))
+    assert {(x.line_no, x.copies) for x in found.collect()} == {(3, 2), (None, 3), (-1, 2)}
+
+
 def test_large_per_file_tables_are_shuffle_joined(spark, sf_small):
     # With Spark's own broadcasts switched off the join is a shuffle join.
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
