@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.llm.pre_tokens import character_kinds, pre_tokens
-from channelscope.llm.storage import read_table, stored_by
+from channelscope.llm.storage import bound_batches, read_table, stored_by
 from channelscope.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BLOCK_CHARS = 6_000_000
+# Characters of a block that are split into pre-tokens at once.
+SPLIT_CHARS = 500_000
 # Distinct words whose ids a task remembers; beyond it, it starts afresh.
 WORDS_KEPT = 500_000
 
@@ -42,11 +44,11 @@ def _numbers(packed: bytes) -> np.ndarray:
     return planes.reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _blocks(texts: pd.Series) -> Iterator[slice]:
-    """Consecutive rows of at most BLOCK_CHARS characters, or a single row."""
+def _blocks(texts: pd.Series, most: int) -> Iterator[slice]:
+    """Consecutive rows of at most ``most`` characters, or a single row."""
     start = total = 0
     for row, size in enumerate(len(x or "") for x in texts):
-        if row > start and total + size > BLOCK_CHARS:
+        if row > start and total + size > most:
             yield slice(start, row)
             start, total = row, 0
         total += size
@@ -54,6 +56,17 @@ def _blocks(texts: pd.Series) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def _block_words(texts: pd.Series, kinds: np.ndarray) -> tuple[list[str], list[np.ndarray]]:
+    """What ``pre_tokens`` finds in ``texts``, in the memory that a part of them takes."""
+    numbers: dict[str, int] = {}
+    positions = []
+    for rows in _blocks(texts, SPLIT_CHARS):
+        words, found = pre_tokens([x or "" for x in texts.iloc[rows]], kinds)
+        own = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.uint32)
+        positions += [own[x] for x in found]
+    return list(numbers), positions
+
+
 def _listed(docs: DataFrame, ranks: dict[bytes, int], buckets: int) -> DataFrame:
     """Per document its ``positions``, and per block and hash bucket the ``words``
     that aren't tokens, with their lengths."""
@@ -64,8 +77,8 @@ def _listed(docs: DataFrame, ranks: dict[bytes, int], buckets: int) -> DataFrame
         known, kinds = shared.value
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in _blocks(batch["text"]):
-                found, texts = pre_tokens([x or "" for x in batch["text"].iloc[rows]], kinds)
+            for rows in _blocks(batch["text"], BLOCK_CHARS):
+                found, texts = _block_words(batch["text"].iloc[rows], kinds)
                 coded = [word.encode() for word in found]
                 places = np.array([known.get(data, -1) for data in coded], np.int64)
                 others: list[list[tuple[bytes, int]]] = [[] for _ in range(buckets)]
@@ -137,6 +150,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Special tokens are ordinary text.  Null and empty texts have no ids; repeated
     rows and ids each give a row.
     """
+    bound_batches(docs.sparkSession)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _listed(docs, ranks, buckets)
     first_place = max(ranks.values()) + 1

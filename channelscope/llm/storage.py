@@ -17,6 +17,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Rows go to Python tasks in batches of so many bytes.
+BATCH_BYTES = 6_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the batches of rows that Python tasks get by their bytes, unless the session
+    has a limit of its own: ten thousand rows, Spark's measure, can be any amount of text."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 _SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 

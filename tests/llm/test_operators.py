@@ -11,12 +11,15 @@ import gzip
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import regex
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from channelscope.llm import (
@@ -338,6 +341,33 @@ def test_pre_tokens_equal_the_pattern():
         assert len(set(words)) == len(words)
 
 
+def test_pre_tokens_of_a_block_take_the_memory_of_a_part():
+    texts, kinds = pd.Series([LONG[i:] for i in range(40)] + [None, ""]), character_kinds()
+    words, found = byte_bpe._block_words(texts, kinds)
+    split = regex.compile(SPLIT_PATTERN).findall
+    assert [[words[i] for i in text] for text in found] == [split(x or "") for x in texts]
+    assert len(set(words)) == len(words)
+
+    tracemalloc.start()
+    byte_bpe._block_words(texts, kinds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * sum(len(x or "") for x in texts)
+
+
+@pytest.mark.parametrize("operator", [lambda docs: byte_bpe.encode_texts(docs, small_vocabulary())])
+def test_long_texts_reach_python_in_small_batches(spark, nothing, operator):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    operator(nothing)
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    assert max(x["size"] for x in texts.mapInPandas(sizes, "size long").collect()) < 7_000_000
+
+
 def test_parts_between_spaces_split_alike():
     plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=small_vocabulary(), special_tokens={})
     for _ in range(20_000):
