@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from channelscope.llm.components import connected_components
 from channelscope.llm.hash_filter import HashFilter
-from channelscope.llm.storage import new_folder, read_table, scratch, stored
+from channelscope.llm.storage import bound_batches, new_folder, read_table, scratch, stored
 from channelscope.llm.word_hashes import WordHasher, mixed
 
 SHINGLE_WORDS = 4
@@ -303,6 +303,7 @@ def similar_documents(
     names no component.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = stored(shingle_sets(docs, shingle_words, min_percent), "shingle-sets")
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size")

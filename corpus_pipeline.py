@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.llm import byte_bpe, decontamination, language, quality_model, shingle_join
-from channelscope.llm.storage import new_folder, read_table, scratch, stored
+from channelscope.llm.storage import bound_batches, new_folder, read_table, scratch, stored
 
 # A text further than this from every language is in none of them.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -46,6 +46,7 @@ def _whole(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts in no known language, empty ones included."""
+    bound_batches(spark)
     found = language.identify_languages(_whole(docs), language.learned_profiles(docs))
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select("doc.*")
@@ -53,6 +54,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def classify_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts that the quality model takes for bad ones."""
+    bound_batches(spark)
     measured = stored(quality_model.with_statistics(docs.select("doc_id", "text")).drop("text"), "statistics")
     model = quality_model.learned_quality(measured, read_table(spark, root, "labels"))
     scored = quality_model.score_quality(quality_model.with_statistics(_whole(docs)), model)

@@ -355,7 +355,7 @@ def test_pre_tokens_of_a_block_take_the_memory_of_a_part():
     assert peak < 8 * sum(len(x or "") for x in texts)
 
 
-@pytest.mark.parametrize("operator", [lambda docs: byte_bpe.encode_texts(docs, small_vocabulary())])
+@pytest.mark.parametrize("operator", [lambda docs: byte_bpe.encode_texts(docs, small_vocabulary()), shingle_join.similar_documents])
 def test_long_texts_reach_python_in_small_batches(spark, nothing, operator):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     operator(nothing)
