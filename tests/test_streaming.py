@@ -7,6 +7,7 @@ import random
 
 import pyarrow.parquet as pq
 
+from channelscope import jobs
 from channelscope.operators import aggregates
 from channelscope.sources.exports import Exports
 from channelscope.sources.tables import SCHEMAS, ExportTables
@@ -64,3 +65,10 @@ def test_stream_equals_batch_after_restart(spark, sf_odd, tmp_path):
     batch = Exports(ExportTables.read(spark, sf_odd))
     assert normalized(state.traffic_totals().collect()) == normalized(aggregates.traffic_totals(batch).collect())
     assert normalized(state.daily_views().collect()) == normalized(aggregates.daily_views(batch).collect())
+
+
+def test_streamed_ingest_reads_no_line_again_for_its_counts(spark, sf_odd):
+    found = jobs.ingest_exports_stream(spark, sf_odd)
+    read = {x.split("/state/")[1].split("/batch=")[0] for x in found.inputFiles()}
+    assert "files" in read and not {x for x in read if x.endswith("/lines")}
+    assert normalized(found.collect()) == normalized(jobs.ingest_exports(spark, sf_odd).collect())
